@@ -60,7 +60,8 @@ def crawl_table(
         _create_typed_csv_table(spark, name, path, options)
     else:
         raise ValueError(f"unsupported format {format!r}")
-    spark.catalog.recoverPartitions(name)
+    if any(c.isPartition for c in spark.catalog.listColumns(name)):
+        spark.catalog.recoverPartitions(name)
     spark.catalog.refreshTable(name)
     return _columns_frame(spark, name)
 
