@@ -156,7 +156,7 @@ def unmatched_overrides(overrides: DataFrame, references: DataFrame) -> DataFram
         "dataset_id",
         "column_name",
         "data_type",
-        F.element_at(near, 1).alias("near_match"),
+        F.try_element_at(near, F.lit(1)).alias("near_match"),
     )
 
 

@@ -167,3 +167,93 @@ def crawl_partitioned_parquet(spark: SparkSession, base_dir: str) -> DataFrame:
         .groupBy(F.col("year").cast("int").alias("year"))
         .agg(F.count(F.lit(1)).alias("n_rows"))
     )
+
+
+# ----------------------------------------------------------- reference SQL
+# DuckDB statements over the input tables (registered as views under their
+# names) that state what some of the jobs above return; tests compare them.
+
+_TOKENS_SQL = (
+    "('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', "
+    "'1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null')"
+)
+
+
+def _nullif_token(c: str) -> str:
+    return f"CASE WHEN {c} IN {_TOKENS_SQL} THEN NULL ELSE {c} END AS {c}"
+
+
+NORMALIZED_RECORDS_SQL = (
+    "SELECT record_id, source_file, line_no, "
+    + ", ".join(_nullif_token(c) for c in TEXT_COLUMNS)
+    + ", ingested_at FROM county_records"
+)
+
+_INT_RE = r"^\s*[+-]?[0-9]+\s*$"
+_DOUBLE_RE = r"^\s*[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|[iI][nN][fF]([iI][nN][iI][tT][yY])?)\s*$"
+
+COLUMN_TYPES_SQL = (
+    "WITH n AS (" + NORMALIZED_RECORDS_SQL + "), v AS ("
+    + " UNION ALL ".join(f"SELECT '{c}' AS column_name, {c} AS v FROM n" for c in TEXT_COLUMNS)
+    + "), c AS (SELECT column_name, count(v) AS n, "
+    f"count(*) FILTER (WHERE regexp_matches(v, '{_INT_RE}')) AS i, "
+    f"count(*) FILTER (WHERE regexp_matches(v, '{_INT_RE}') AND TRY_CAST(trim(v, ' \t\n\r\f') AS BIGINT) IS NOT NULL) AS io, "
+    f"count(*) FILTER (WHERE regexp_matches(v, '{_DOUBLE_RE}')) AS d, "
+    "count(*) FILTER (WHERE lower(v) IN ('true', 'false')) AS b FROM v GROUP BY column_name) "
+    "SELECT column_name, CASE WHEN n = 0 THEN 'double' WHEN i = n THEN "
+    "(CASE WHEN io = n THEN 'bigint' ELSE 'string' END) WHEN d = n THEN 'double' "
+    "WHEN b = n THEN 'boolean' ELSE 'string' END AS data_type, n AS n_values FROM c"
+)
+
+TABLE_SHAPE_SQL = "SELECT count(*) AS n_rows, 13::BIGINT AS n_cols FROM county_records"
+
+MISSING_VALUE_REPORT_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) AS n_rows, count(*) FILTER (WHERE {c} IS NULL) AS n_null, "
+    f"count(*) FILTER (WHERE {c} IN {_TOKENS_SQL}) AS n_token, "
+    f"count(*) FILTER (WHERE {c} IS NULL OR {c} IN {_TOKENS_SQL}) AS n_missing FROM county_records"
+    for c in TEXT_COLUMNS
+)
+
+INFERENCE_BLOCKERS_SQL = (
+    "WITH n AS (" + NORMALIZED_RECORDS_SQL + "), v AS ("
+    + " UNION ALL ".join(f"SELECT '{c}' AS column_name, {c} AS v FROM n WHERE {c} IS NOT NULL" for c in TEXT_COLUMNS)
+    + f"), t AS (SELECT column_name, v, regexp_matches(v, '{_INT_RE}') OR regexp_matches(v, '{_DOUBLE_RE}') AS num FROM v), "
+    "q AS (SELECT column_name FROM t GROUP BY column_name "
+    "HAVING 2 * count(*) FILTER (WHERE num) >= count(*) AND count(*) FILTER (WHERE num) < count(*)) "
+    "SELECT column_name, v AS value, count(*) AS n FROM t WHERE NOT num "
+    "AND column_name IN (SELECT column_name FROM q) GROUP BY column_name, v"
+)
+
+
+def _fits_sql(c: str, t: str) -> str:
+    if t == "bigint":
+        return f"({c} IS NULL OR (regexp_matches({c}, '{_INT_RE}') AND TRY_CAST(trim({c}, ' \t\n\r\f') AS BIGINT) IS NOT NULL))"
+    if t == "double":
+        return f"({c} IS NULL OR regexp_matches({c}, '{_DOUBLE_RE}'))"
+    return f"({c} IS NULL OR lower({c}) IN ('true', 'false'))"
+
+
+def _typed_sql(c: str, t: str) -> str:
+    if t == "bigint":
+        return f"TRY_CAST(trim({c}, ' \t\n\r\f') AS BIGINT) AS {c}"
+    if t == "double":
+        return f"CAST(trim({c}, ' \t\n\r\f') AS DOUBLE) AS {c}"
+    return f"CASE lower({c}) WHEN 'true' THEN true WHEN 'false' THEN false END AS {c}"
+
+
+TYPED_COUNTY_RECORDS_SQL = (
+    "WITH n AS (" + NORMALIZED_RECORDS_SQL + ") SELECT record_id, source_file, line_no, state, county, fips, "
+    + ", ".join(_typed_sql(c, DECLARED_TYPES[c]) for c in ("population", "area_sq_mi", "median_income"))
+    + ", reported, " + _typed_sql("is_metro", "boolean") + ", note, ingested_at FROM n WHERE "
+    + " AND ".join(_fits_sql(c, t) for c, t in DECLARED_TYPES.items())
+)
+
+COUNTY_RECORDS_SQL = "SELECT * FROM county_records"
+
+DECODED_RECORDS_SQL = (
+    "WITH n AS (" + NORMALIZED_RECORDS_SQL + ") SELECT record_id, line_no, "
+    f"CASE WHEN regexp_matches(area_sq_mi, '{_DOUBLE_RE}') THEN CAST(trim(area_sq_mi, ' \t\n\r\f') AS DOUBLE) "
+    "ELSE 'NaN'::DOUBLE END AS area_sq_mi FROM n"
+)
+
+PACKED_COUNTS_SQL = "SELECT count(*) AS n_records, 24 * count(*) AS n_bytes FROM county_records"

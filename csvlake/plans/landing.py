@@ -344,3 +344,32 @@ def convert_to_packed(spark: SparkSession, lz: Landing, root: str) -> DataFrame:
 def csv_to_packed_gzip(spark: SparkSession, base_dir: str) -> DataFrame:
     lz = Landing.load(spark, base_dir).checkpointed()
     return convert_to_packed(spark, lz, new_run_dir(spark, "packed_lake"))
+
+
+# ----------------------------------------------------------- reference SQL
+# DuckDB statements over the input tables that state what some jobs return.
+
+LATEST_OBJECT_VERSIONS_SQL = """
+WITH v AS (SELECT DISTINCT object_id, bucket, object_key, last_modified, size_bytes, etag
+           FROM landed_objects),
+r AS (SELECT *, row_number() OVER (PARTITION BY bucket, object_key
+                                   ORDER BY last_modified DESC, object_id DESC) AS rn,
+             count(*) OVER (PARTITION BY bucket, object_key) AS n_versions FROM v)
+SELECT bucket, object_key, object_id, last_modified, size_bytes, etag, n_versions
+FROM r WHERE rn = 1
+"""
+
+LANDING_INVENTORY_SQL = """
+WITH v AS (SELECT DISTINCT object_id, dataset_id, bucket, object_key, last_modified, size_bytes,
+                  octet_length(body) AS body_bytes FROM landed_objects),
+r AS (SELECT *, row_number() OVER (PARTITION BY bucket, object_key
+                                   ORDER BY last_modified DESC, object_id DESC) AS rn FROM v),
+cur AS (SELECT dataset_id, count(*) AS n_keys, sum(size_bytes) AS n_bytes,
+               count(*) FILTER (WHERE body_bytes = 0) AS n_empty FROM r WHERE rn = 1 GROUP BY 1),
+h AS (SELECT dataset_id, count(*) AS n_versions, min(last_modified) AS first_upload,
+             max(last_modified) AS last_upload FROM v GROUP BY 1)
+SELECT d.dataset_id, coalesce(n_keys, 0)::BIGINT AS n_keys,
+       coalesce(n_versions, 0)::BIGINT AS n_versions, coalesce(n_bytes, 0)::BIGINT AS n_bytes,
+       coalesce(n_empty, 0)::BIGINT AS n_empty, first_upload, last_upload
+FROM datasets d LEFT JOIN cur USING (dataset_id) LEFT JOIN h USING (dataset_id)
+"""
