@@ -100,12 +100,17 @@ def make_layout(
     return Layout(tuple(fields))
 
 
-def pack_batch(batch: pa.RecordBatch, layout: Layout) -> pa.Array:
-    """Pack the layout's columns of one Arrow batch into a binary array."""
+def pack_batch(batch: pa.RecordBatch, layout: Layout, names: Sequence[str] | None = None) -> pa.Array:
+    """Pack the layout's columns of one Arrow batch into a binary array.
+
+    ``names`` gives the batch column holding each layout field (default: the
+    field names).
+    """
     n = batch.num_rows
     arr = np.zeros(n, dtype=layout.numpy_dtype())
-    for i, f in enumerate(layout.fields):
-        col = batch.column(f.name)
+    names = list(names) if names is not None else [f.name for f in layout.fields]
+    for i, (f, src) in enumerate(zip(layout.fields, names)):
+        col = batch.column(src)
         key = f"f{i}"
         if f.type == "double":
             arr[key] = col.fill_null(float("nan")).to_numpy(zero_copy_only=False)
@@ -117,7 +122,8 @@ def pack_batch(batch: pa.RecordBatch, layout: Layout) -> pa.Array:
             values = [b"" if v is None else v.encode("utf-8") for v in col.to_pylist()]
             if any(len(v) > f.width for v in values):
                 raise ValueError(f"a value of {f.name!r} is longer than {f.width} bytes")
-            arr[key] = np.array(values, dtype=f"S{f.width}") if values else arr[key]
+            if values:
+                arr[key] = np.array(values, dtype=f"S{f.width}")
     fixed = pa.FixedSizeBinaryArray.from_buffers(
         pa.binary(layout.width), n, [None, pa.py_buffer(arr.tobytes())]
     )
@@ -131,22 +137,30 @@ def pack_records(
     keep: Sequence[str] = (),
     string_widths: Mapping[str, int] | None = None,
 ) -> tuple[DataFrame, Layout]:
-    """Encode ``columns`` of each row as one binary ``record``; ``keep`` columns pass through."""
+    """Encode ``columns`` of each row as one binary ``record``; ``keep`` columns pass through.
+
+    Columns travel to the Arrow function under positional names, so any
+    column name (dots, spaces) works.
+    """
     layout = make_layout(df, columns, string_widths)
     keep = list(keep)
-    keep_schema = [f for f in df.schema.fields if f.name in keep]
-    out_schema = ", ".join(
-        [f"`{f.name}` {f.dataType.simpleString()}" for f in keep_schema] + ["record binary"]
+    types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    kin = [f"k{i}" for i in range(len(keep))]
+    fin = [f"f{i}" for i in range(len(columns))]
+    src = df.select(
+        *[F.col(f"`{c}`").alias(a) for c, a in zip(keep, kin)],
+        *[F.col(f"`{c}`").alias(a) for c, a in zip(columns, fin)],
     )
-    src = df.select(*[F.col(f"`{c}`") for c in dict.fromkeys(keep + list(columns))])
+    out_schema = ", ".join([f"{a} {types[c]}" for c, a in zip(keep, kin)] + ["record binary"])
 
     def fn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            packed = pack_batch(batch, layout)
-            cols = [batch.column(k) for k in keep] + [packed]
-            yield pa.RecordBatch.from_arrays(cols, names=keep + ["record"])
+            packed = pack_batch(batch, layout, fin)
+            cols = [batch.column(a) for a in kin] + [packed]
+            yield pa.RecordBatch.from_arrays(cols, names=kin + ["record"])
 
-    return src.mapInArrow(fn, out_schema), layout
+    packed = src.mapInArrow(fn, out_schema)
+    return packed.select(*[F.col(a).alias(c) for c, a in zip(keep, kin)], "record"), layout
 
 
 def decode_batch(data: bytes, layout: Layout) -> pa.RecordBatch:

@@ -37,6 +37,18 @@ CSV_OPTIONS = {
 }
 
 
+def _for_partitioned_write(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Group rows by partition value before a partitioned write.
+
+    Without it every task writes a file into every partition it meets (tasks x
+    partitions small files, and one task writes them all when the input is one
+    split). The ``rebalance`` hint shuffles by the partition columns and lets
+    adaptive execution split a hot partition value across tasks and coalesce
+    small ones, so a skewed value never lands in a single task.
+    """
+    return df.hint("rebalance", *partition_by)
+
+
 def gzip_options(level: int = 9) -> dict[str, str]:
     if level not in _ZLIB_LEVELS:
         raise ValueError(f"gzip level must be 1..9, got {level}")
@@ -56,6 +68,8 @@ def write_gzip_csv(
     Text keeps commas, quotes, line breaks and surrounding spaces. Existing
     output is replaced only with ``mode='overwrite'``.
     """
+    if partition_by:
+        df = _for_partitioned_write(df, partition_by)
     w = df.write.mode(mode).options(**CSV_OPTIONS).options(**gzip_options(level))
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -105,6 +119,8 @@ def write_gzip_parquet(
     partition_by: Sequence[str] = (),
 ) -> None:
     """Write Parquet whose column chunks are gzip-compressed at ``level``."""
+    if partition_by:
+        df = _for_partitioned_write(df, partition_by)
     w = df.write.mode(mode).options(**gzip_options(level))
     if partition_by:
         w = w.partitionBy(*partition_by)
