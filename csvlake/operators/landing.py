@@ -14,12 +14,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from csvlake.sources.landing import effective_objects, object_bodies, object_versions
+from csvlake.sources.landing import effective_objects, object_bodies, object_rows
 
 
 def latest_versions(landed: DataFrame) -> DataFrame:
     """The current version of each stored key, with the key's version count."""
-    eff = effective_objects(object_versions(landed))
+    eff = effective_objects(landed)
     return eff.select(
         "bucket", "object_key", "object_id", "last_modified", "size_bytes", "etag", "n_versions"
     )
@@ -169,8 +169,7 @@ def body_sizes(landed: DataFrame, objects: DataFrame) -> DataFrame:
 
 def landing_inventory(landed: DataFrame, datasets: DataFrame) -> DataFrame:
     """Per dataset: keys, versions, bytes and empties of current objects, upload range."""
-    versions = object_versions(landed)
-    eff = effective_objects(versions)
+    eff = effective_objects(landed)
     sizes = body_sizes(landed, eff)
     current = (
         eff.join(sizes, "object_id")
@@ -181,8 +180,8 @@ def landing_inventory(landed: DataFrame, datasets: DataFrame) -> DataFrame:
             F.count_if(F.col("body_bytes") == 0).alias("n_empty"),
         )
     )
-    history = versions.groupBy("dataset_id").agg(
-        F.count(F.lit(1)).alias("n_versions"),
+    history = object_rows(landed).groupBy("dataset_id").agg(
+        F.count_distinct("object_id").alias("n_versions"),
         F.min("last_modified").alias("first_upload"),
         F.max("last_modified").alias("last_upload"),
     )
@@ -227,7 +226,7 @@ _GZIP_ARROW = pa.schema([
 
 def compression_ratios(landed: DataFrame) -> DataFrame:
     """Gzip level-9 size over raw size for each current non-empty object."""
-    eff = effective_objects(object_versions(landed))
+    eff = effective_objects(landed)
     bodies = object_bodies(landed, eff).filter(F.octet_length("body") > 0)
     sized = bodies.mapInArrow(
         _gzip_sizes, "object_id long, dataset_id long, raw_bytes long, gzip_bytes long"

@@ -64,6 +64,10 @@ def register_lake_tables(
     by_table: dict[str, list] = {}
     for r in rows:
         by_table.setdefault(r["table_name"], []).append(r)
+    specs_by_table: dict[str, list] = {}
+    if partitions is not None:
+        for r in partitions.select("table_name", "parts").collect():
+            specs_by_table.setdefault(r["table_name"], []).append(r["parts"])
     registered = []
     for table, cols in by_table.items():
         if any(c["data_type"] == "conflict" for c in cols):
@@ -77,11 +81,8 @@ def register_lake_tables(
         spark.sql(
             f"CREATE TABLE `{name}` ({cols_sql}) USING parquet{part_sql} LOCATION '{location}'"
         )
-        if parts and partitions is not None:
-            specs = [
-                r["parts"]
-                for r in partitions.filter(F.col("table_name") == table).collect()
-            ]
+        if parts and specs_by_table.get(table):
+            specs = specs_by_table[table]
             clauses = []
             for spec in specs:
                 values = {kv["key"]: kv["value"] for kv in spec}

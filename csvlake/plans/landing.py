@@ -38,7 +38,6 @@ from csvlake.sources.landing import (
     effective_objects,
     effective_summaries,
     object_bodies,
-    object_versions,
     parse_records,
 )
 from csvlake.sources.tables import load_table
@@ -100,7 +99,7 @@ def csv_shape_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def read_csv_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every data record of every current object, field by field."""
     landed = load_table(spark, base_dir, "landed_objects")
-    eff = effective_objects(object_versions(landed))
+    eff = effective_objects(landed)
     return parse_records(object_bodies(landed, eff)).select("object_id", "record_no", "fields")
 
 

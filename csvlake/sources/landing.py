@@ -9,10 +9,11 @@ Scale notes:
 
 * Version resolution reads only metadata columns; the Parquet scan never
   touches ``body`` there.
-* Listed copies are collapsed by their physical position (file, row index),
-  so the bodies are fetched with a semi-join on a small key set that adaptive
-  execution broadcasts when its measured size allows, and otherwise
-  sort-merges. Bodies are never grouped or sorted.
+* Listed copies are collapsed by their physical position (file, row index) in
+  the same window that picks each key's newest version, so the bodies are
+  fetched with a semi-join on a small key set that the planner broadcasts when
+  its measured size allows, and otherwise sort-merges. Bodies are never
+  grouped or sorted.
 * Parsing runs in Arrow-batched Python tasks, one body at a time; output
   batches are flushed in bounded chunks.
 """
@@ -62,31 +63,33 @@ def _with_source_ref(landed: DataFrame) -> tuple[DataFrame, bool]:
         return landed, False
 
 
+def object_rows(landed: DataFrame) -> DataFrame:
+    """Metadata of every listed row (copies included), without the body."""
+    ref, has_ref = _with_source_ref(landed)
+    return ref.select(*VERSION_COLUMNS, *(["_src_file", "_src_row"] if has_ref else []))
+
+
 def object_versions(landed: DataFrame) -> DataFrame:
     """One row per distinct ``object_id``: identical listed copies collapse to one."""
-    ref, has_ref = _with_source_ref(landed)
-    if not has_ref:
-        return landed.select(*VERSION_COLUMNS).distinct()
-    meta = ref.select(*VERSION_COLUMNS, "_src_file", "_src_row")
-    first_copy = Window.partitionBy("object_id").orderBy("_src_file", "_src_row")
-    return (
-        meta.withColumn("_copy", F.row_number().over(first_copy))
-        .filter(F.col("_copy") == 1)
-        .drop("_copy")
-    )
+    return landed.select(*VERSION_COLUMNS).distinct()
 
 
-def effective_objects(versions: DataFrame) -> DataFrame:
+def effective_objects(landed: DataFrame) -> DataFrame:
     """The current version of each ``(bucket, object_key)`` with its version count.
 
     The current version has the latest ``last_modified``; ties go to the
     greatest ``object_id``. Keys compare exactly (case, spaces, Unicode form).
+    Copies of a version share its key, so the same window also picks one
+    physical copy (the first by file and row): one shuffle of metadata only.
     """
+    rows = object_rows(landed)
     key = Window.partitionBy("bucket", "object_key")
-    newest_first = key.orderBy(F.col("last_modified").desc(), F.col("object_id").desc())
+    order = [F.col("last_modified").desc(), F.col("object_id").desc()]
+    if "_src_file" in rows.columns:
+        order += [F.col("_src_file"), F.col("_src_row")]
     return (
-        versions.withColumn("n_versions", F.count(F.lit(1)).over(key))
-        .withColumn("_rank", F.row_number().over(newest_first))
+        rows.withColumn("n_versions", F.size(F.collect_set("object_id").over(key)).cast("bigint"))
+        .withColumn("_rank", F.row_number().over(key.orderBy(*order)))
         .filter(F.col("_rank") == 1)
         .drop("_rank")
     )
@@ -229,6 +232,6 @@ def parse_records(bodies: DataFrame) -> DataFrame:
 
 def effective_summaries(landed: DataFrame) -> DataFrame:
     """Summaries of the effective objects joined with their metadata."""
-    eff = effective_objects(object_versions(landed))
+    eff = effective_objects(landed)
     summaries = parse_summaries(object_bodies(landed, eff))
     return eff.join(summaries, "object_id")
