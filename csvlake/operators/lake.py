@@ -135,9 +135,13 @@ def partition_inventory(lake_files: DataFrame) -> DataFrame:
 
 
 def new_partitions(lake_files: DataFrame, cutoff: str) -> DataFrame:
-    """Partitions whose data files all changed at or after ``cutoff`` (UTC text)."""
+    """Partitions whose data files all changed at or after ``cutoff``.
+
+    ``cutoff`` is ISO-8601 text with its zone (``2025-07-01T00:00:00Z``), so the
+    instant doesn't depend on the session time zone.
+    """
     f = partitioned_files(lake_files).filter(F.size("parts") > 0)
-    cut = F.to_timestamp(F.lit(cutoff))
+    cut = F.lit(cutoff).cast("timestamp")
     return (
         f.groupBy("table_name", "partition_path")
         .agg(F.count(F.lit(1)).alias("n_files"), F.min("modified").alias("_first"))

@@ -16,7 +16,7 @@ from csvlake.session import new_run_dir
 from csvlake.sources.tables import load_table
 
 # Time of the previous crawl: partitions whose files all changed since then are new.
-PREVIOUS_CRAWL = "2025-07-01 00:00:00"
+PREVIOUS_CRAWL = "2025-07-01T00:00:00Z"
 
 
 def lake_files(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -57,7 +57,7 @@ def test_partition_inventory(spark):
 
 
 def test_new_partitions(spark):
-    got = sorted(tuple(r) for r in lk.new_partitions(listing(spark), "2025-07-01 00:00:00").collect())
+    got = sorted(tuple(r) for r in lk.new_partitions(listing(spark), "2025-07-01T00:00:00Z").collect())
     assert got == [
         ("t1", "p=2", 1), ("t1", "p=__HIVE_DEFAULT_PARTITION__", 1),
         ("t2", "state=New York/d=2024-01-03", 1),
