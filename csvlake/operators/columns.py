@@ -114,32 +114,42 @@ def inference_blockers(df: DataFrame, columns: Iterable[str]) -> DataFrame:
 
     A column qualifies when at least half, but not all, of its non-null values
     match the integer or decimal pattern. The input should be normalized.
+
+    Two passes: one global aggregate of counts decides which columns qualify
+    (a row per input column reaches the driver), then only those columns'
+    non-numeric values are grouped. Free-text columns that don't qualify are
+    never grouped, and their values are not even read by the second pass.
     """
     columns = list(columns)
+    aggs = []
+    for i, name in enumerate(columns):
+        v = _c(name)
+        aggs.append(F.count(v).alias(f"n{i}"))
+        aggs.append(F.count_if(_numeric(v)).alias(f"m{i}"))
+    counts = df.agg(*aggs).first()
+    qualifying = [
+        name
+        for i, name in enumerate(columns)
+        if counts[f"m{i}"] * 2 >= counts[f"n{i}"] and counts[f"m{i}"] < counts[f"n{i}"]
+    ]
+    if not qualifying:
+        return df.sparkSession.createDataFrame([], "column_name string, value string, n bigint")
     long = df.select(
         F.explode(
             F.array(
                 *[
                     F.struct(F.lit(name).alias("column_name"), _c(name).alias("value"))
-                    for name in columns
+                    for name in qualifying
                 ]
             )
         ).alias("r")
-    ).select("r.column_name", "r.value").filter(F.col("value").isNotNull())
-    tagged = long.withColumn("_numeric", _numeric(F.col("value")))
-    qualifying = (
-        tagged.groupBy("column_name")
-        .agg(F.count(F.lit(1)).alias("_n"), F.count_if("_numeric").alias("_num"))
-        .filter((F.col("_num") * 2 >= F.col("_n")) & (F.col("_num") < F.col("_n")))
-        .select("column_name")
-    )
-    strays = (
-        tagged.filter(~F.col("_numeric"))
+    ).select("r.column_name", "r.value")
+    v = F.col("value")
+    return (
+        long.filter(v.isNotNull() & ~_numeric(v))
         .groupBy("column_name", "value")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    # At most one row per input column: a broadcast of a bounded set.
-    return strays.join(F.broadcast(qualifying), "column_name").select("column_name", "value", "n")
 
 
 def type_columns(
@@ -151,8 +161,8 @@ def type_columns(
     in 64 bits, ``double`` when it matches the decimal pattern, ``boolean`` when
     it is ``true``/``false`` in any case. Rows whose values all fit come out
     typed; the others go to the quarantine with the names of the failing
-    columns in ``bad_columns``. Both outputs come from one pass: the quarantine
-    flag is computed once and each output filters on it.
+    columns in ``bad_columns``. Both outputs filter on the same per-row flag,
+    a projection that stays inside whole-stage codegen.
     """
     checks = [
         F.when(~fits(_c(name), t), F.lit(name)) for name, t in declared.items()

@@ -28,7 +28,8 @@ SCHEMA_JSON = "array<struct<name:string,type:string>>"
 
 def entries(lake_files: DataFrame) -> DataFrame:
     """Distinct listing entries with table name, segments and a data-file flag."""
-    e = lake_files.dropDuplicates(["file_id"])
+    # Rows equal in file_id are whole copies, so a keys-only distinct collapses them.
+    e = lake_files.distinct()
     segs = F.split(F.col("path"), "/")
     hidden = F.exists(segs, lambda s: s.startswith("_") | s.startswith("."))
     return e.select(
