@@ -33,8 +33,14 @@ DEFAULT_NA: tuple[str, ...] = (
 
 
 def is_token(col: Column, tokens: Iterable[str] = DEFAULT_NA) -> Column:
-    """True when a non-null value is exactly one of ``tokens``."""
-    return col.isin(list(tokens))
+    """True when a non-null value is exactly one of ``tokens``.
+
+    The byte-length check (constant time) runs first, so long text values are
+    never hashed for the set lookup.
+    """
+    tokens = list(tokens)
+    longest = max((len(t.encode("utf-8")) for t in tokens), default=0)
+    return (F.octet_length(col) <= longest) & col.isin(tokens)
 
 
 def is_missing(col: Column, tokens: Iterable[str] = DEFAULT_NA) -> Column:

@@ -36,7 +36,8 @@ def looks_double(v: Column) -> Column:
 
 
 def looks_bool(v: Column) -> Column:
-    return F.lower(v).isin("true", "false")
+    # Length first, so long text is never lower-cased.
+    return (F.octet_length(v) <= 5) & F.lower(v).isin("true", "false")
 
 
 def as_bigint(v: Column) -> Column:

@@ -30,7 +30,7 @@ from csvlake.operators.datasets import (
     typed_dataset,
 )
 from csvlake.operators.packing import pack_records
-from csvlake.session import new_run_dir
+from csvlake.session import new_run_dir, work_dir
 from csvlake.sinks import catalog
 from csvlake.sinks.files import write_gzip_parquet
 from csvlake.sinks.packed import write_packed
@@ -73,6 +73,7 @@ class Landing:
 
         Jobs that act on the checks several times parse each body once.
         """
+        work_dir(self.summaries.sparkSession)  # makes sure a checkpoint folder is set
         summaries = self.summaries.checkpoint()
         references = lops.reference_headers(summaries)
         return Landing(
