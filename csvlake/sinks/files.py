@@ -125,3 +125,34 @@ def write_gzip_parquet(
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
+
+
+def write_gzip(
+    df: DataFrame,
+    path: str,
+    *,
+    format: str = "csv",
+    level: int = 9,
+    mode: str = "errorifexists",
+    partition_by: Sequence[str] = (),
+    layout=None,
+) -> None:
+    """Write ``df`` gzip-compressed at ``level`` as ``csv``, ``parquet`` or ``packed``.
+
+    ``packed`` takes a DataFrame with a binary ``record`` column and its
+    :class:`~csvlake.operators.packing.Layout` (see ``pack_records``).
+    """
+    if format == "csv":
+        write_gzip_csv(df, path, level=level, mode=mode, partition_by=partition_by)
+    elif format == "parquet":
+        write_gzip_parquet(df, path, level=level, mode=mode, partition_by=partition_by)
+    elif format == "packed":
+        from csvlake.sinks.packed import write_packed
+
+        if layout is None:
+            raise ValueError("packed output needs the record layout")
+        if partition_by:
+            raise ValueError("packed output is not partitioned")
+        write_packed(df, path, layout, level=level, mode=mode)
+    else:
+        raise ValueError(f"unknown format {format!r}")
