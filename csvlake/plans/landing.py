@@ -15,7 +15,7 @@ work folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +30,7 @@ from csvlake.operators.datasets import (
     typed_dataset,
 )
 from csvlake.operators.packing import pack_records
-from csvlake.session import new_run_dir, work_dir
+from csvlake.session import new_run_dir, run_jobs, work_dir
 from csvlake.sinks import catalog
 from csvlake.sinks.files import write_gzip_parquet
 from csvlake.sinks.packed import write_packed
@@ -206,6 +206,7 @@ def convert_to_parquet(spark: SparkSession, lz: Landing, lake_root: str) -> tupl
         "object_id", "dataset_id", "bucket", "object_key", "last_modified", "status"
     ).write.mode("overwrite").parquet(f"{lake_root}/_quarantine")
     written = {}
+    writes = []
     for ds in conv.datasets:
         plan = conv.plans.get(ds["dataset_id"])
         if plan is None:
@@ -214,8 +215,9 @@ def convert_to_parquet(spark: SparkSession, lz: Landing, lake_root: str) -> tupl
         parts = [c for c in (ds["partition_columns"] or []) if c in names]
         target = f"{lake_root.rstrip('/')}/{ds['target_folder'].strip('/')}"
         typed = typed_dataset(conv.records(ds["dataset_id"]), plan)
-        write_gzip_parquet(typed, target, level=9, mode="overwrite", partition_by=parts)
+        writes.append(partial(write_gzip_parquet, typed, target, level=9, mode="overwrite", partition_by=parts))
         written[ds["dataset_id"]] = target
+    run_jobs(writes)
     return conv, written
 
 

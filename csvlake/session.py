@@ -4,9 +4,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor, wait
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 
 def work_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
@@ -44,3 +49,20 @@ def local_session(app: str = "csvlake", cores: int | str = "*") -> SparkSession:
         .config("spark.sql.shuffle.partitions", "8")
         .getOrCreate()
     )
+
+
+def run_jobs(calls: list[Callable[[], T]], max_parallel: int = 4) -> list[T]:
+    """Run independent Spark actions from driver threads; results in call order.
+
+    Writes to separate outputs (one per dataset) are separate Spark jobs. Run
+    one after another, a dataset whose write needs few tasks leaves the rest
+    of the cluster idle; submitted together, the scheduler fills free slots
+    with the other datasets' tasks. The first failure is raised after every
+    call has finished.
+    """
+    if len(calls) <= 1 or max_parallel <= 1:
+        return [c() for c in calls]
+    with ThreadPoolExecutor(max_workers=min(max_parallel, len(calls))) as pool:
+        futures = [pool.submit(c) for c in calls]
+        wait(futures)
+    return [f.result() for f in futures]

@@ -4,6 +4,7 @@ import gzip
 import os
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 import pytest
 
 from csvlake.sinks.files import read_csv_folder, write_gzip_csv, write_gzip_parquet
@@ -52,3 +53,31 @@ def test_gzip_parquet_codec_in_footer(spark, tmp):
             for c in range(meta.num_columns):
                 assert meta.row_group(g).column(c).compression == "GZIP"
     assert sorted(spark.read.parquet(out).collect()) == sorted(df.collect())
+
+
+def test_concurrent_writes_keep_order_and_raise_after_all(spark, tmp):
+    from functools import partial
+
+    from csvlake.session import run_jobs
+
+    frames = [spark.range(i * 10, i * 10 + 10).withColumn("k", F.col("id") % 3) for i in range(4)]
+    paths = [os.path.join(tmp, f"out{i}") for i in range(4)]
+    calls = [partial(write_gzip_parquet, f, p, partition_by=["k"]) for f, p in zip(frames, paths)]
+    assert run_jobs(calls) == [None] * 4
+    for i, p in enumerate(paths):
+        got = sorted(r.id for r in spark.read.parquet(p).collect())
+        assert got == list(range(i * 10, i * 10 + 10))
+
+    finished = []
+
+    def fail():
+        raise RuntimeError("boom")
+
+    def slow_ok():
+        spark.range(1000).selectExpr("sum(id)").collect()
+        finished.append(True)
+        return 1
+
+    with pytest.raises(RuntimeError, match="boom"):
+        run_jobs([fail, slow_ok, slow_ok])
+    assert finished == [True, True]
