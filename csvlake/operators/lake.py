@@ -104,8 +104,10 @@ def with_partition_path(files: DataFrame, types: DataFrame) -> DataFrame:
     tmap = types.groupBy("table_name").agg(
         F.map_from_entries(F.collect_list(F.struct("key", "data_type"))).alias("_types")
     )
-    # One small row per table (bounded by its partition keys): broadcast.
-    joined = files.join(F.broadcast(tmap), "table_name", "left")
+    # One row per table. Adaptive execution measures it after the aggregate and
+    # broadcasts it only under spark.sql.autoBroadcastJoinThreshold; a lake
+    # with more tables than that keeps a shuffle join.
+    joined = files.join(tmap, "table_name", "left")
     path = F.array_join(
         F.transform(
             F.col("parts"),
@@ -241,7 +243,7 @@ def listed_partitions(lake_files: DataFrame) -> DataFrame:
         ),
     )
     return (
-        f.join(F.broadcast(tmap), "table_name")
+        f.join(tmap, "table_name")
         .select("table_name", "partition_path", canon.alias("parts"))
         .dropDuplicates(["table_name", "partition_path"])
     )

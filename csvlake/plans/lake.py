@@ -56,19 +56,18 @@ def register_lake_tables(
     The listed partitions (``table_name, parts``) are added to each partitioned
     table's catalog entry, in batched ``ADD PARTITION`` statements, so the
     table knows every partition the listing holds even before its folders can
-    be listed. Returns the registered table names. Schema and partition lists
-    are catalog metadata (one row per column or partition), planned on the
-    driver as any catalog call is.
+    be listed. Returns the registered table names. The column list (one row
+    per table column) is collected; the partition list, which grows with the
+    lake, is streamed to the driver one result partition at a time and sent to
+    the catalog in batches, so the driver holds at most ``batch`` pending
+    clauses per table.
     """
     rows = schema.orderBy("table_name", F.col("is_partition"), "column_name").collect()
     by_table: dict[str, list] = {}
     for r in rows:
         by_table.setdefault(r["table_name"], []).append(r)
-    specs_by_table: dict[str, list] = {}
-    if partitions is not None:
-        for r in partitions.select("table_name", "parts").collect():
-            specs_by_table.setdefault(r["table_name"], []).append(r["parts"])
     registered = []
+    part_keys: dict[str, list[str]] = {}
     for table, cols in by_table.items():
         if any(c["data_type"] == "conflict" for c in cols):
             continue
@@ -81,22 +80,33 @@ def register_lake_tables(
         spark.sql(
             f"CREATE TABLE `{name}` ({cols_sql}) USING parquet{part_sql} LOCATION '{location}'"
         )
-        if parts and specs_by_table.get(table):
-            specs = specs_by_table[table]
-            clauses = []
-            for spec in specs:
-                values = {kv["key"]: kv["value"] for kv in spec}
-                clauses.append(
-                    "PARTITION ("
-                    + ", ".join(
-                        f"`{p}`=" + ("NULL" if values.get(p) is None else _sql_text(values[p]))
-                        for p in parts
-                    )
-                    + ")"
-                )
-            for i in range(0, len(clauses), batch):
-                spark.sql(f"ALTER TABLE `{name}` ADD IF NOT EXISTS " + " ".join(clauses[i:i + batch]))
+        if parts:
+            part_keys[table] = parts
         registered.append(name)
+    if partitions is not None and part_keys:
+        pending: dict[str, list[str]] = {}
+
+        def flush(table: str) -> None:
+            clauses = pending.pop(table, [])
+            if clauses:
+                spark.sql(f"ALTER TABLE `lake_{table}` ADD IF NOT EXISTS " + " ".join(clauses))
+
+        listed = partitions.where(F.col("table_name").isin(list(part_keys))).select("table_name", "parts")
+        for r in listed.toLocalIterator():
+            table = r["table_name"]
+            values = {kv["key"]: kv["value"] for kv in r["parts"]}
+            pending.setdefault(table, []).append(
+                "PARTITION ("
+                + ", ".join(
+                    f"`{p}`=" + ("NULL" if values.get(p) is None else _sql_text(values[p]))
+                    for p in part_keys[table]
+                )
+                + ")"
+            )
+            if len(pending[table]) >= batch:
+                flush(table)
+        for table in list(pending):
+            flush(table)
     return registered
 
 

@@ -76,3 +76,23 @@ def test_conflicts_and_crawl_schema(spark):
         ("t2", "state", "string", True),
         ("t3", "a", "bigint", False), ("t3", "b", "string", False),
     ]
+
+
+def test_register_adds_every_listed_partition(spark, tmp):
+    from csvlake.plans.lake import register_lake_tables
+
+    files = listing(spark)
+    listed = lk.listed_partitions(files)
+    names = register_lake_tables(spark, lk.crawl_schema(files), tmp, listed, batch=1)
+    want = {}
+    for r in listed.collect():
+        want.setdefault(f"lake_{r['table_name']}", set()).add(r["partition_path"])
+    # t1 spells a column two ways with two types, so it is not registered; t4
+    # lists only a marker file and has no columns.
+    assert sorted(names) == ["lake_t2", "lake_t3"]
+    assert want["lake_t2"] == {"state=TX/d=2024-01-02", "state=New York/d=2024-01-03"}
+    for name in names:
+        if name not in want:
+            continue
+        shown = {r[0] for r in spark.sql(f"SHOW PARTITIONS `{name}`").collect()}
+        assert len(shown) == len(want[name])
