@@ -126,11 +126,17 @@ def registered_etl_job(spark: SparkSession, base_dir: str) -> DataFrame:
     writes one curated table. This step plans that work from the listing: the
     columns the job writes (conflicting ``bigint``/``double`` types widen to
     ``double``, name spellings fold to lower case), and the files, bytes and
-    rows it will read.
+    rows it will read. Partition keys are columns of the table it reads; a key
+    shadows a data column of the same name.
     """
     files = lk.data_files(lake_files(spark, base_dir))
+    keys = lk.partition_types(files).select(
+        "table_name", F.col("key").alias("column_name"), F.col("data_type").alias("type")
+    )
+    data = lk.data_columns(files).select("table_name", "column_name", "type")
     cols = (
-        lk.data_columns(files)
+        data.join(keys, ["table_name", "column_name"], "left_anti")
+        .unionByName(keys)
         .groupBy("table_name", "column_name")
         .agg(F.array_sort(F.collect_set("type")).alias("source_types"))
         .withColumn(
@@ -147,6 +153,7 @@ def registered_etl_job(spark: SparkSession, base_dir: str) -> DataFrame:
     work = files.groupBy("table_name").agg(
         F.count(F.lit(1)).alias("n_files"),
         F.sum("size_bytes").alias("n_bytes"),
-        F.sum("num_rows").alias("n_rows"),
+        # Unknown when any file's row count is missing from the listing.
+        F.when(F.count_if(F.col("num_rows").isNull()) == 0, F.sum("num_rows")).alias("n_rows"),
     )
     return work.join(cols, "table_name")

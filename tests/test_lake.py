@@ -1,3 +1,4 @@
+import os
 import datetime as dt
 
 from csvlake.operators import lake as lk
@@ -96,3 +97,19 @@ def test_register_adds_every_listed_partition(spark, tmp):
             continue
         shown = {r[0] for r in spark.sql(f"SHOW PARTITIONS `{name}`").collect()}
         assert len(shown) == len(want[name])
+
+
+def test_etl_read_plan(spark, tmp):
+    from csvlake.plans import lake as plans
+
+    path = os.path.join(tmp, "lake_files.parquet")
+    listing(spark).write.parquet(path)
+    got = {r["table_name"]: (r["n_files"], r["n_bytes"], r["n_rows"], [tuple(c) for c in r["columns"]])
+           for r in plans.registered_etl_job(spark, tmp).collect()}
+    # t1 spells a as bigint and A as double: one widened column. One t1 file
+    # and the csv file of t2 have no row count, so their totals are unknown.
+    # Partition keys are columns, with their inferred types.
+    assert got["t1"] == (4, 100, None, [("a", "double"), ("b", "string"), ("c", "boolean"), ("p", "int")])
+    assert got["t2"] == (3, 180, None, [("a", "bigint"), ("b", "string"), ("d", "date"), ("state", "string")])
+    assert got["t3"] == (1, 80, 4, [("a", "bigint"), ("b", "string")])
+    assert "t4" not in got

@@ -107,3 +107,24 @@ def test_packed_conversion(spark, base, tmp):
     assert got == [(1, "not_packed", 5, None, None), (2, "ok", 2, 8 + 8 + 1 + 3 + 2, 44), (3, "not_packed", 0, None, None)]
     back = sorted(tuple(r) for r in read_packed(spark, os.path.join(root, "lake/b")).collect())
     assert back == [(1, 2, "x", "A", "bb"), (3, 4, "", "�", "c")]
+
+
+def test_compression_ratios_match_a_separate_gzip(spark, base):
+    import zlib
+
+    from landing_fixture import OBJECTS
+
+    def gzip_size(b):
+        c = zlib.compressobj(9, zlib.DEFLATED, 31)
+        return len(c.compress(b) + c.flush())
+
+    bodies = {oid: body for oid, _, _, _, body in OBJECTS}
+    got = {r["object_id"]: (r["dataset_id"], r["raw_bytes"], r["ratio"])
+           for r in L.compression_ratio_report(spark, base).collect()}
+    # Current versions only; the empty object 13 has no ratio.
+    current = {11: 1, 12: 1, 14: 1, 15: 1, 20: 2, 21: 2}
+    assert set(got) == set(current)
+    for oid, did in current.items():
+        raw = len(bodies[oid])
+        assert got[oid][:2] == (did, raw)
+        assert got[oid][2] == pytest.approx(gzip_size(bodies[oid]) / raw)
