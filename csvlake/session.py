@@ -17,13 +17,16 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting names storage every executor can reach, so
-    intermediate tables, checkpoints and job outputs go there. Only when it is
-    unset (a local session) is a fresh local folder created and set.
+    intermediate tables, checkpoints and job outputs go there. Only a local
+    session without it gets a fresh local folder; a cluster session without it
+    is an error, since a folder on one machine is not shared.
     """
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
         d = spark.sparkContext.getCheckpointDir()
     if not d:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
         d = tempfile.mkdtemp(prefix="csvlake-")
         spark.conf.set("spark.checkpoint.dir", d)
         spark.sparkContext.setCheckpointDir(d)
