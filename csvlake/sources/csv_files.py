@@ -60,18 +60,32 @@ def read_csv(
     checks = parse_summaries(files.select("object_id", "body")).join(
         files.select("object_id", "path"), "object_id"
     )
-    rows = checks.select("path", "is_empty", "n_long", "columns").collect()
-    if not rows:
-        raise CsvFileError(f"no files at {path}")
-    for r in rows:
-        if r["is_empty"]:
-            raise CsvFileError(f"{r['path']} is empty")
-        if r["n_long"]:
-            raise CsvFileError(f"{r['path']} has {r['n_long']} record(s) longer than its header")
-    headers = {tuple(r["columns"]) for r in rows}
-    if len(headers) > 1:
-        raise CsvFileError(f"files under {path} have different headers: {sorted(headers)}")
-    names = list(headers.pop())
+    # One aggregate row, whatever the number of files: the first empty file,
+    # the first file with over-long records, and the least and greatest header
+    # (they differ exactly when the files disagree).
+    c = checks.agg(
+        F.count(F.lit(1)).alias("n_files"),
+        # No header fields (only blank lines) counts as empty too.
+        F.min(
+            F.when(F.col("is_empty") | (F.coalesce(F.size("columns"), F.lit(0)) == 0), F.col("path"))
+        ).alias("empty"),
+        F.min(F.when(F.col("n_long") > 0, F.struct("path", "n_long"))).alias("long"),
+        F.min("columns").alias("first_header"),
+        F.max("columns").alias("last_header"),
+    ).first()
+    if not c["n_files"]:
+        # File scans skip zero-byte files, so an empty file shows up here.
+        raise CsvFileError(f"no non-empty files at {path}")
+    if c["empty"] is not None:
+        raise CsvFileError(f"{c['empty']} is empty")
+    if c["long"] is not None:
+        raise CsvFileError(f"{c['long']['path']} has {c['long']['n_long']} record(s) longer than its header")
+    if c["first_header"] != c["last_header"]:
+        raise CsvFileError(
+            f"files under {path} have different headers: "
+            f"{[tuple(c['first_header']), tuple(c['last_header'])]}"
+        )
+    names = list(c["first_header"])
     records = parse_records(files.select("object_id", "dataset_id", "body"))
     raw = records.select(
         *[F.get(F.col("fields"), i).alias(name) for i, name in enumerate(names)]

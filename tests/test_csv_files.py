@@ -50,7 +50,7 @@ def test_ragged_rows(spark, tmp):
         ("4", "5", None), ("4,,,", "5", None)
     ]
     bad = _write(tmp, "r2/a.csv", b"a,b,c\n6,7,8,9\n")
-    with pytest.raises(CsvFileError):
+    with pytest.raises(CsvFileError, match="1 record\\(s\\) longer than its header"):
         read_csv(spark, bad)
 
 
@@ -58,8 +58,10 @@ def test_degenerate_files(spark, tmp):
     head = _write(tmp, "d/h.csv", b"a,b\n")
     df = read_csv(spark, head)
     assert df.count() == 0 and df.columns == ["a", "b"]
-    with pytest.raises(CsvFileError):
+    with pytest.raises(CsvFileError, match="no non-empty files"):
         read_csv(spark, _write(tmp, "d2/e.csv", b""))
+    with pytest.raises(CsvFileError, match="blank.csv is empty"):
+        read_csv(spark, _write(tmp, "d4/blank.csv", b"\n\r\n\n"))
     # Invalid UTF-8 made up for the test: the bad byte becomes U+FFFD.
     weird = _write(tmp, "d3/w.csv", b"a\nDo\xf1a\n")
     assert [r["a"] for r in read_csv(spark, weird).collect()] == ["Do�a"]
@@ -68,7 +70,7 @@ def test_degenerate_files(spark, tmp):
 def test_reordered_headers_raise(spark, tmp):
     _write(tmp, "m/1.csv", b"a,b\n1,2\n")
     _write(tmp, "m/2.csv", b"b,a\n3,4\n")
-    with pytest.raises(CsvFileError):
+    with pytest.raises(CsvFileError, match="different headers"):
         read_csv(spark, os.path.join(tmp, "m"))
 
 
