@@ -45,8 +45,6 @@ def _filesystem(path: str):
     return filesystem, root.rstrip("/")
 
 
-
-
 @dataclass
 class PartsCommit(WriterCommitMessage):
     temp_paths: list[str] = field(default_factory=list)
@@ -102,7 +100,7 @@ class _PackedWriter(DataSourceArrowWriter):
                 count=len(col) + 1,
                 offset=col.offset * (8 if pa.types.is_large_binary(col.type) else 4),
             )
-            data = col.buffers()[2].to_pybytes()[offsets[0]:offsets[-1]]
+            data = col.buffers()[2].slice(int(offsets[0]), int(offsets[-1] - offsets[0]))
             if np.any(np.diff(offsets) != width):
                 raise ValueError(f"records must be {width} bytes each")
             if out is None:
@@ -115,9 +113,9 @@ class _PackedWriter(DataSourceArrowWriter):
                 msg.final_names.append(name)
                 part_raw = 0
             out.write(comp.compress(data))
-            part_raw += len(data)
+            part_raw += data.size
             msg.n_records += len(col)
-            msg.n_bytes += len(data)
+            msg.n_bytes += data.size
             if part_raw >= self.max_part_bytes:
                 close()
         close()
