@@ -21,6 +21,7 @@ key with no rows.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from csvlake.functions.missing import DEFAULT_NA, null_if_token
 from csvlake.functions.types import typed_value
+from csvlake.session import run_jobs
 from csvlake.sources.landing import parse_records, parse_summaries
 
 LANDED_SCHEMA = (
@@ -94,6 +96,7 @@ def process_batch(
         by_ds: dict[int, list[str]] = {}
         for r in names:
             by_ds.setdefault(r["dataset_id"], []).append(r["name"])
+        writes = []
         for did, cols in sorted(by_ds.items()):
             if did not in targets:
                 continue
@@ -109,9 +112,14 @@ def process_batch(
                     for c in cols
                 ],
             )
-            rows.write.mode("overwrite").option("compression", "gzip").parquet(
-                f"{targets[did]}/batch={batch_id}"
+            writes.append(
+                partial(
+                    rows.write.mode("overwrite").option("compression", "gzip").parquet,
+                    f"{targets[did]}/batch={batch_id}",
+                )
             )
+        # Each dataset's folder is its own job; submitted together they share the cluster.
+        run_jobs(writes)
         named.unpersist()
         versions.unpersist()
     finally:
