@@ -28,7 +28,7 @@ from csvlake.sources.tables import load_table
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Words a task remembers before it starts afresh, and the longest it encodes with others.
-REMEMBERED = 2_000_000
+REMEMBERED = 600_000
 LONG = 256
 _NONE = np.iinfo(np.int64).max
 
@@ -240,7 +240,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     def work(column: pa.Array) -> list[pa.Array]:
         encoder = made_once(BytePairEncoder, shared)
         counts, ids = [], []
-        for texts in text_slices(column, 4 << 20):
+        for texts in text_slices(column):
             flat, of = encoder.encode(texts)
             counts.append(np.diff(of))
             ids.append(_binary(flat.astype("<u4").view(np.uint8), of * 4))

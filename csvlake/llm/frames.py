@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 
 from csvlake.session import new_run_dir
 
+BATCH_ROWS = 1000
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` under the session's shared work folder and read it back.
@@ -23,7 +25,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def map_batches(df: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str | StructType) -> DataFrame:
-    """Apply ``work`` to each Arrow batch of ``df``."""
+    """Apply ``work`` to each Arrow batch of ``df``.
+
+    Texts are long, so the session's batches are held to ``BATCH_ROWS`` rows: memory outside
+    the heap would otherwise hold several copies of tens of megabytes for each task.
+    """
+    conf = df.sparkSession.conf
+    if not 0 < int(conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")) <= BATCH_ROWS:
+        conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
