@@ -30,6 +30,8 @@ from csvlake.sources.tables import load_table
 LENGTH = 256
 SHARD_BYTES = 32 << 20
 HEADER = 16
+#: Up to this number of shards, their first slots (200 bytes each) are sent to every task.
+BROADCAST_SHARDS = 50_000
 _ROUNDS = 6
 
 
@@ -116,19 +118,22 @@ def read_training_order(spark: SparkSession, path: str, length: int = LENGTH) ->
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         kind = np.dtype([("doc", "<i8"), ("part", "<i4"), ("count", "<i4"), ("tokens", "<u2", (length,)), ("end", "u1")])
         out = []
-        for path, first, content in zip(*batch.columns, strict=True):
+        for path, content in zip(*batch.columns, strict=True):
             records = np.frombuffer(content.as_buffer(), kind)
             n, size = len(records), records["count"].astype(np.int64)
             flat = records["tokens"][np.arange(length) < size[:, None]]
             tokens = list_column(flat, np.concatenate([[0], np.cumsum(size)]), pa.int32())
             at = np.arange(n)
-            name = pa.array([path.as_py().rpartition("/")[2]]).take(pa.array(np.zeros(n, np.int32)))
-            out.append(pa.RecordBatch.from_arrays([pa.array(first.as_py() + at), name, pa.array(at * stride), pa.array(records["doc"]), pa.array(records["part"]), pa.array(records["count"]), tokens], names))
+            name = pa.array([path.as_py()]).take(pa.array(np.zeros(n, np.int32)))
+            out.append(pa.RecordBatch.from_arrays([pa.array(at), name, pa.array(at * stride), pa.array(records["doc"]), pa.array(records["part"]), pa.array(records["count"]), tokens], names))
         return pa.concat_batches(out)
 
-    names = ["slot", "shard", "offset", "doc_id", "part", "n_tokens", "tokens"]
-    schema = "slot long, shard string, offset long, doc_id long, part int, n_tokens int, tokens array<int>"
-    return map_batches(files.join(starts, "path").select("path", "first", "content"), work, schema)
+    names = ["record", "path", "offset", "doc_id", "part", "n_tokens", "tokens"]
+    schema = "record long, path string, offset long, doc_id long, part int, n_tokens int, tokens array<int>"
+    # Joined after the records are read, so that no shard's content is shuffled.
+    starts = F.broadcast(starts) if sizes.count() <= BROADCAST_SHARDS else starts
+    records = map_batches(files.select("path", "content"), work, schema).join(starts, "path")
+    return records.select((F.col("first") + F.col("record")).alias("slot"), F.regexp_extract("path", "[^/]*$", 0).alias("shard"), *names[2:])
 
 
 def training_order(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
