@@ -106,16 +106,23 @@ def step(weights: dict[str, np.ndarray], read: np.ndarray, state: np.ndarray) ->
 
 
 def predictions(weights: dict[str, np.ndarray], states: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Log-probability of each target's class, and of it within a learnt class."""
+    """Log-probabilities of the classes, and of the words of each target's learnt class.
+
+    The latter come sorted by class: ``learnt`` has their rows, ``bounds`` where classes begin.
+    """
     group = np.where(target < GROUPS * MEMBERS, target // MEMBERS, target - GROUPS * MEMBERS + GROUPS)
     classes = _log_softmax(states @ weights["classes"][:-1] + weights["classes"][-1])
-    learnt = np.flatnonzero(group < GROUPS)
-    table = weights["words"][group[learnt]]
-    inner = _log_softmax(np.matmul(table[..., :-1], states[learnt][:, :, None])[..., 0] + table[..., -1])
-    return group, classes, learnt, inner
+    learnt = np.argsort(group, kind="stable")
+    bounds = np.searchsorted(group[learnt], np.arange(GROUPS + 1))
+    learnt = learnt[: bounds[-1]]
+    near, inner = states[learnt], np.empty((len(learnt), MEMBERS), np.float32)
+    for g in np.flatnonzero(np.diff(bounds)):
+        rows = slice(bounds[g], bounds[g + 1])
+        inner[rows] = near[rows] @ weights["words"][g, :, :-1].T + weights["words"][g, :, -1]
+    return group, classes, learnt, _log_softmax(inner) if len(inner) else inner, bounds
 
 
-def train(weights: dict[str, np.ndarray], windows: np.ndarray, rate: float = 0.05, batch: int = 64) -> dict[str, np.ndarray]:
+def train(weights: dict[str, np.ndarray], windows: np.ndarray, rate: float = 0.1, batch: int = 256) -> dict[str, np.ndarray]:
     """AdaGrad over ``windows`` (rows of model ids), each from an empty state."""
     weights = {k: v.copy() for k, v in weights.items()}
     seen = {k: np.full_like(v, 1e-2) for k, v in weights.items()}
@@ -129,21 +136,20 @@ def train(weights: dict[str, np.ndarray], windows: np.ndarray, rate: float = 0.0
             states.append(state)
             kept.append(rest)
         flat, target = np.concatenate(states[1:]), ids[1:].ravel()
-        group, classes, learnt, inner = predictions(weights, flat, target)
+        group, classes, learnt, inner, bounds = predictions(weights, flat, target)
         scale = np.float32(1 / n)
         slope = np.exp(classes) * scale
         slope[np.arange(len(target)), group] -= scale
-        grads = {k: np.zeros_like(v) for k, v in weights.items()}
+        grads = {k: np.zeros_like(v) for k, v in weights.items() if k != "reads"}
         grads["classes"][:-1], grads["classes"][-1] = flat.T @ slope, slope.sum(axis=0)
         back = slope @ weights["classes"][:-1].T
         slope = np.exp(inner) * scale
         slope[np.arange(len(learnt)), target[learnt] % MEMBERS] -= scale
-        back[learnt] += np.matmul(slope[:, None, :], weights["words"][group[learnt]][..., :-1])[:, 0]
-        order = np.argsort(group[learnt], kind="stable")
-        bounds = np.searchsorted(group[learnt][order], np.arange(GROUPS + 1))
+        near = flat[learnt]
         for g in np.flatnonzero(np.diff(bounds)):
-            rows = order[bounds[g] : bounds[g + 1]]
-            grads["words"][g, :, :-1], grads["words"][g, :, -1] = slope[rows].T @ flat[learnt[rows]], slope[rows].sum(axis=0)
+            rows = slice(bounds[g], bounds[g + 1])
+            back[learnt[rows]] += slope[rows] @ weights["words"][g, :, :-1]
+            grads["words"][g, :, :-1], grads["words"][g, :, -1] = slope[rows].T @ near[rows], slope[rows].sum(axis=0)
         back = back.reshape(len(ids) - 1, n, HIDDEN)
         later, read = np.zeros((n, HIDDEN), np.float32), np.zeros((len(ids) - 1, n, 3 * HIDDEN), np.float32)
         for t in range(len(ids) - 2, -1, -1):
@@ -156,11 +162,15 @@ def train(weights: dict[str, np.ndarray], windows: np.ndarray, rate: float = 0.0
             d_moved = np.concatenate([d_keep, d_reset, d_fresh * reset], axis=1)
             grads["moves"] += states[t].T @ d_moved
             later = d * keep + d_moved @ weights["moves"].T
-        np.add.at(grads["reads"], ids[:-1].ravel(), read.reshape(-1, 3 * HIDDEN))
+        # Only the words that were read move their weights.
+        order = np.argsort(ids[:-1].ravel(), kind="stable")
+        word, first_of = np.unique(ids[:-1].ravel()[order], return_index=True)
+        grads["reads"] = np.add.reduceat(read.reshape(-1, 3 * HIDDEN)[order], first_of, axis=0)
         for k, g in grads.items():
+            at = word if k == "reads" else slice(None)
             np.clip(g, -1, 1, out=g)
-            seen[k] += g * g
-            weights[k] -= rate * g / np.sqrt(seen[k])
+            seen[k][at] += g * g
+            weights[k][at] -= rate * g / np.sqrt(seen[k][at])
     return weights
 
 
@@ -185,7 +195,7 @@ def document_scores(weights: dict[str, np.ndarray], ids: np.ndarray, of: np.ndar
                 targets.append(previous)
                 owners.append(docs[:live])
             target = np.concatenate(targets)
-            group, classes, learnt, inner = predictions(weights, np.concatenate(states), target)
+            group, classes, learnt, inner, _ = predictions(weights, np.concatenate(states), target)
             logs = classes[np.arange(len(target)), group].astype(np.float64)
             logs[learnt] += inner[np.arange(len(learnt)), target[learnt] % MEMBERS]
             out += np.bincount(np.concatenate(owners), logs, len(out))
@@ -248,7 +258,7 @@ def learn_model(windows: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS
             own, n = shared.value, 0
             parts = [np.asarray(b.column(0).flatten()).astype(np.int16).reshape(-1, WINDOW + 1) for b in batches]
             for rows in np.array_split(np.concatenate(parts), max(1, sum(map(len, parts)) // 50_000)) if parts else []:
-                own, n = train(own, rows, 0.05 / (turn + 1)), n + len(rows)
+                own, n = train(own, rows, 0.1 / (turn + 1)), n + len(rows)
             if n:
                 flat = np.concatenate([own[k].ravel() for k in _SHAPES]).astype(np.float64) * n
                 yield pa.RecordBatch.from_arrays([pa.array([n]), pa.array([flat])], ["n", "weights"])
