@@ -180,6 +180,8 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, bands: int =
     found = components(_verified(compared, threshold))
 
     members = signed.join(found, "node", "left").select("doc_id", "text_key", F.coalesce("component", "node").alias("node"))
+    # Stored, so that the classes are counted where their rows lie before these are dealt out.
+    members = stored(members, "members")
     sizes = members.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
     return members.join(sizes, "node", "left").select(
         "doc_id",

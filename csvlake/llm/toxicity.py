@@ -151,7 +151,8 @@ def toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
                 both = np.unique(doc[hit] * len(model.terms) + at[hit])
                 doc, term = np.divmod(both, len(model.terms))
             margins = model.margins(term.astype(np.int64), np.searchsorted(doc, np.arange(len(texts) + 1)))
-            scores.append(1 / (1 + np.exp(-np.clip(margins, -700, 700))))
+            with np.errstate(over="ignore"):
+                scores.append(1 / (1 + np.exp(-margins)))
         return [pa.array(np.concatenate(scores))]
 
     return with_text_columns(docs, work, "score double")
