@@ -225,6 +225,30 @@ def crawl_schema(lake_files: DataFrame) -> DataFrame:
     return data.join(parts, ["table_name", "column_name"], "left_anti").unionByName(parts)
 
 
+def table_columns(lake_files: DataFrame) -> DataFrame:
+    """Per table and column a type that holds the values of all its files, and the formats.
+
+    ``bigint`` and ``double`` widen to ``double``; other mixed types become text. A partition
+    key shadows a data column of the same name.
+    """
+    files = data_files(lake_files)
+    types = F.collect_set("type")
+    data = data_columns(files).groupBy("table_name", "column_name").agg(types.alias("types")).select(
+        "table_name",
+        "column_name",
+        F.when(F.size("types") == 1, F.col("types")[0])
+        .when(F.forall("types", lambda t: t.isin("bigint", "double")), F.lit("double"))
+        .otherwise(F.lit("string"))
+        .alias("data_type"),
+        F.lit(False).alias("is_partition"),
+    )
+    keys = partition_types(files).select(
+        "table_name", F.col("key").alias("column_name"), "data_type", F.lit(True).alias("is_partition")
+    )
+    formats = files.groupBy("table_name").agg(F.array_sort(F.collect_set("file_format")).alias("formats"))
+    return data.join(keys, ["table_name", "column_name"], "left_anti").unionByName(keys).join(formats, "table_name")
+
+
 def listed_partitions(lake_files: DataFrame) -> DataFrame:
     """Distinct partitions per table as ``parts`` with canonical typed values."""
     f = partitioned_files(lake_files).filter(F.size("parts") > 0)

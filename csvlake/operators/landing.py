@@ -160,17 +160,16 @@ def unmatched_overrides(overrides: DataFrame, references: DataFrame) -> DataFram
     )
 
 
-def body_sizes(landed: DataFrame, objects: DataFrame) -> DataFrame:
-    """``(object_id, body_bytes)`` for the listed versions."""
-    return object_bodies(landed, objects).select(
-        "object_id", F.octet_length("body").cast("bigint").alias("body_bytes")
-    )
+def body_sizes(landed: DataFrame) -> DataFrame:
+    """``(object_id, body_bytes)`` of every version; bodies are measured in the scan."""
+    sizes = landed.select("object_id", F.octet_length("body").cast("bigint").alias("body_bytes"))
+    return sizes.dropDuplicates(["object_id"])
 
 
 def landing_inventory(landed: DataFrame, datasets: DataFrame) -> DataFrame:
     """Per dataset: keys, versions, bytes and empties of current objects, upload range."""
     eff = effective_objects(landed)
-    sizes = body_sizes(landed, eff)
+    sizes = body_sizes(landed)
     current = (
         eff.join(sizes, "object_id")
         .groupBy("dataset_id")

@@ -43,112 +43,97 @@ def _sql_text(v: str) -> str:
     return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _drop(spark: SparkSession, name: str) -> None:
+    if spark.catalog.tableExists(name):
+        kind = "VIEW" if spark.catalog.getTable(name).tableType == "VIEW" else "TABLE"
+        spark.sql(f"DROP {kind} `{name}`")
+
+
+# How files of each format are told apart inside one table folder, and read.
+_FORMATS = {
+    "parquet": "USING parquet OPTIONS (pathGlobFilter '*.parquet')",
+    "csv": "USING csv OPTIONS (pathGlobFilter '*.csv*', header 'true', multiLine 'true', quote '\"', escape '\"')",
+}
+
+
 def register_lake_tables(
     spark: SparkSession,
-    schema: DataFrame,
+    columns: DataFrame,
     lake_root: str,
     partitions: DataFrame | None = None,
     batch: int = 500,
 ) -> list[str]:
-    """Register each table of a crawled schema as an external table at ``<root>/lake/<table>``.
-
-    Tables with a conflicting column are not registered (a merge would fail).
-    The listed partitions (``table_name, parts``) are added to each partitioned
-    table's catalog entry, in batched ``ADD PARTITION`` statements, so the
-    table knows every partition the listing holds even before its folders can
-    be listed. Returns the registered table names. The column list (one row
-    per table column) is collected; the partition list, which grows with the
-    lake, is streamed to the driver one result partition at a time and sent to
-    the catalog in batches, so the driver holds at most ``batch`` pending
-    clauses per table.
+    """Register every lake table as an external table at ``<root>/lake/<table>``.
+
+    ``columns`` is :func:`csvlake.operators.lake.table_columns`. A table whose folder holds
+    both Parquet and CSV files becomes one catalog table for each format and a view
+    ``lake_<table>`` over both, which find their partitions by listing. Otherwise the listed partitions (``table_name, parts``) are added to
+    the catalog in batched ``ADD PARTITION`` statements, so a table knows every partition
+    the listing holds even before its folders can be listed. Returns the names under which
+    the tables can be queried. The column list (one row per table column) is collected; the
+    partition list, which grows with the lake, is streamed to the driver, which holds at
+    most ``batch`` pending clauses per table.
     """
-    rows = schema.orderBy("table_name", F.col("is_partition"), "column_name").collect()
     by_table: dict[str, list] = {}
-    for r in rows:
+    for r in columns.orderBy("table_name", "is_partition", "column_name").collect():
         by_table.setdefault(r["table_name"], []).append(r)
-    registered = []
-    part_keys: dict[str, list[str]] = {}
+    stored: dict[str, list[str]] = {}
+    keys: dict[str, list[str]] = {}
     for table, cols in by_table.items():
-        if any(c["data_type"] == "conflict" for c in cols):
-            continue
-        name = f"lake_{table}"
-        cols_sql = ", ".join(f"`{c['column_name']}` {c['data_type']}" for c in cols)
-        parts = [c["column_name"] for c in cols if c["is_partition"]]
-        part_sql = f" PARTITIONED BY ({', '.join(f'`{p}`' for p in parts)})" if parts else ""
-        location = f"{lake_root.rstrip('/')}/lake/{table}"
-        spark.sql(f"DROP TABLE IF EXISTS `{name}`")
-        spark.sql(
-            f"CREATE TABLE `{name}` ({cols_sql}) USING parquet{part_sql} LOCATION '{location}'"
-        )
-        if parts:
-            part_keys[table] = parts
-        registered.append(name)
-    if partitions is not None and part_keys:
+        name, formats = f"lake_{table}", [f for f in _FORMATS if f in cols[0]["formats"]]
+        listed = ", ".join(f"`{c['column_name']}` {c['data_type']}" for c in cols)
+        keys[table] = [c["column_name"] for c in cols if c["is_partition"]]
+        # Partitions kept in the catalog are read whole, whatever the format of their files, so
+        # the tables of a mixed folder find theirs by listing it.
+        if len(formats) > 1:
+            keys[table] = []
+        by = f" PARTITIONED BY ({', '.join(f'`{p}`' for p in keys[table])})" if keys[table] else ""
+        stored[table] = [name] if len(formats) == 1 else [f"{name}_{f}" for f in formats]
+        _drop(spark, name)
+        for part, file_format in zip(stored[table], formats, strict=True):
+            _drop(spark, part)
+            spark.sql(f"CREATE TABLE `{part}` ({listed}) {_FORMATS[file_format]}{by} LOCATION '{lake_root.rstrip('/')}/lake/{table}'")
+        if len(formats) > 1:
+            spark.sql(f"CREATE VIEW `{name}` AS " + " UNION ALL ".join(f"SELECT * FROM `{part}`" for part in stored[table]))
+    if partitions is not None:
         pending: dict[str, list[str]] = {}
 
         def flush(table: str) -> None:
-            clauses = pending.pop(table, [])
-            if clauses:
-                spark.sql(f"ALTER TABLE `lake_{table}` ADD IF NOT EXISTS " + " ".join(clauses))
+            clauses = " ".join(pending.pop(table))
+            for part in stored[table]:
+                spark.sql(f"ALTER TABLE `{part}` ADD IF NOT EXISTS {clauses}")
 
-        listed = partitions.where(F.col("table_name").isin(list(part_keys))).select("table_name", "parts")
-        for r in listed.toLocalIterator():
+        wanted = partitions.where(F.col("table_name").isin([t for t in keys if keys[t]])).select("table_name", "parts")
+        for r in wanted.toLocalIterator():
             table = r["table_name"]
             values = {kv["key"]: kv["value"] for kv in r["parts"]}
-            pending.setdefault(table, []).append(
-                "PARTITION ("
-                + ", ".join(
-                    f"`{p}`=" + ("NULL" if values.get(p) is None else _sql_text(values[p]))
-                    for p in part_keys[table]
-                )
-                + ")"
-            )
+            texts = {p: "NULL" if values.get(p) is None else _sql_text(values[p]) for p in keys[table]}
+            clause = ", ".join(f"`{p}`={text}" for p, text in texts.items())
+            pending.setdefault(table, []).append(f"PARTITION ({clause})")
             if len(pending[table]) >= batch:
                 flush(table)
         for table in list(pending):
             flush(table)
-    return registered
+    return [f"lake_{table}" for table in by_table]
 
 
 def crawl_lake_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each lake table's merged columns and partition keys, registered in the catalog."""
     files = lake_files(spark, base_dir)
-    schema = lk.crawl_schema(files)
     listed = lk.listed_partitions(files)
-    register_lake_tables(spark, schema, new_run_dir(spark, "lake_catalog"), listed)
-    return schema
+    register_lake_tables(spark, lk.table_columns(files), new_run_dir(spark, "lake_catalog"), listed)
+    return lk.crawl_schema(files)
 
 
-def registered_etl_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The managed ETL job over the crawled lake tables: its per-table read plan.
+def lake_read_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What a job over the crawled lake tables would read, from the listing alone.
 
-    For each table the crawler catalogs, the job reads every data file and
-    writes one curated table. This step plans that work from the listing: the
-    columns the job writes (conflicting ``bigint``/``double`` types widen to
-    ``double``, name spellings fold to lower case), and the files, bytes and
-    rows it will read. Partition keys are columns of the table it reads; a key
-    shadows a data column of the same name.
+    Per table: the files, bytes and rows of its data files, and its columns with types that
+    hold every file's values (see :func:`csvlake.operators.lake.table_columns`).
     """
     files = lk.data_files(lake_files(spark, base_dir))
-    keys = lk.partition_types(files).select(
-        "table_name", F.col("key").alias("column_name"), F.col("data_type").alias("type")
-    )
-    data = lk.data_columns(files).select("table_name", "column_name", "type")
-    cols = (
-        data.join(keys, ["table_name", "column_name"], "left_anti")
-        .unionByName(keys)
-        .groupBy("table_name", "column_name")
-        .agg(F.array_sort(F.collect_set("type")).alias("source_types"))
-        .withColumn(
-            "target_type",
-            F.when(F.size("source_types") == 1, F.col("source_types")[0])
-            .when(F.forall("source_types", lambda t: t.isin("bigint", "double")), F.lit("double"))
-            .otherwise(F.lit("string")),
-        )
-        .groupBy("table_name")
-        .agg(
-            F.array_sort(F.collect_list(F.struct("column_name", "target_type"))).alias("columns")
-        )
+    cols = lk.table_columns(lake_files(spark, base_dir)).groupBy("table_name").agg(
+        F.array_sort(F.collect_list(F.struct("column_name", F.col("data_type").alias("target_type")))).alias("columns")
     )
     work = files.groupBy("table_name").agg(
         F.count(F.lit(1)).alias("n_files"),

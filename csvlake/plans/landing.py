@@ -17,7 +17,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from csvlake.operators import landing as lops
@@ -33,7 +34,7 @@ from csvlake.operators.packing import pack_records
 from csvlake.session import new_run_dir, run_jobs, work_dir
 from csvlake.sinks import catalog
 from csvlake.sinks.files import write_gzip_parquet
-from csvlake.sinks.packed import write_packed
+from csvlake.sinks.packed import clear_packed, write_packed
 from csvlake.sources.landing import (
     effective_objects,
     effective_summaries,
@@ -148,7 +149,7 @@ def _schemas(lz: Landing, records: DataFrame) -> DataFrame:
 
 def infer_dataset_schemas(spark: SparkSession, base_dir: str) -> DataFrame:
     """Inferred, declared and final type of each dataset column over accepted objects."""
-    lz = Landing.load(spark, base_dir)
+    lz = Landing.load(spark, base_dir).checkpointed()
     s = _schemas(lz, accepted_records(lz.landed, lz.checked))
     return s.select(
         "dataset_id", "position", "column_name", "inferred_type", "declared_type",
@@ -158,7 +159,7 @@ def infer_dataset_schemas(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def leading_zero_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     """Integer-inferred dataset columns whose codes carry leading zeros."""
-    lz = Landing.load(spark, base_dir)
+    lz = Landing.load(spark, base_dir).checkpointed()
     s = _schemas(lz, accepted_records(lz.landed, lz.checked))
     return s.filter((F.col("inferred_type") == "bigint") & (F.col("n_leading_zero") > 0)).select(
         "dataset_id", "column_name", F.col("t_n").alias("n_values"), "n_leading_zero",
@@ -188,12 +189,30 @@ def stage_accepted(spark: SparkSession, lz: Landing, stage_dir: str) -> Conversi
     The stage cuts the lineage back to the bodies: later steps (schema
     inference, per-dataset typed writes) read only their dataset's partition.
     """
-    accepted_records(lz.landed, lz.checked).write.partitionBy("dataset_id").parquet(stage_dir)
-    staged = spark.read.parquet(stage_dir)
+    records = accepted_records(lz.landed, lz.checked)
+    records.write.partitionBy("dataset_id").parquet(stage_dir)
+    staged = spark.read.schema(records.schema).parquet(stage_dir)
     plans = collect_schemas(_schemas(lz, staged))
     return Conversion(lz, staged, plans, lz.datasets.collect())
 
 
+def partition_columns(dataset: Row, plan: DatasetSchema) -> list[str]:
+    """The configured partition columns; one that the header lacks is an error."""
+    wanted, names = dataset["partition_columns"] or [], {n for n, _ in plan.columns}
+    if missing := [c for c in wanted if c not in names]:
+        raise ValueError(f"dataset {dataset['dataset_id']} has no column {', '.join(missing)} to partition by")
+    return list(wanted)
+
+
+def clear_output(spark: SparkSession, target: str) -> None:
+    """Replace a dataset's earlier output, if there is any, by an empty table."""
+    try:
+        schema = spark.read.parquet(target).schema
+    except AnalysisException:
+        return
+    spark.createDataFrame([], schema).write.mode("overwrite").parquet(target)
+
+
 def convert_to_parquet(spark: SparkSession, lz: Landing, lake_root: str) -> tuple[Conversion, dict[int, str]]:
     """Write each dataset's typed records as gzip Parquet under its target folder.
 
@@ -209,11 +228,11 @@ def convert_to_parquet(spark: SparkSession, lz: Landing, lake_root: str) -> tupl
     writes = []
     for ds in conv.datasets:
         plan = conv.plans.get(ds["dataset_id"])
+        target = f"{lake_root.rstrip('/')}/{ds['target_folder'].strip('/')}"
         if plan is None:
+            clear_output(spark, target)
             continue
-        names = [n for n, _ in plan.columns]
-        parts = [c for c in (ds["partition_columns"] or []) if c in names]
-        target = f"{lake_root.rstrip('/')}/{ds['target_folder'].strip('/')}"
+        parts = partition_columns(ds, plan)
         typed = typed_dataset(conv.records(ds["dataset_id"]), plan)
         writes.append(partial(write_gzip_parquet, typed, target, level=9, mode="overwrite", partition_by=parts))
         written[ds["dataset_id"]] = target
@@ -276,7 +295,8 @@ def ingest_and_catalog(spark: SparkSession, lz: Landing, lake_root: str) -> Data
                 )
             )
             continue
-        cols = catalog.crawl_table(spark, name, written[did], format="parquet").collect()
+        plan = conv.plans[did]
+        cols = catalog.create_table(spark, name, written[did], plan.columns, partition_columns(ds, plan)).collect()
         parts = [r["column_name"] for r in cols if r["is_partition"]]
         table = spark.table(f"`{name}`")
         n_parts = (
@@ -327,14 +347,15 @@ def convert_to_packed(spark: SparkSession, lz: Landing, root: str) -> DataFrame:
             not (t in ("bigint", "boolean") and typed < n)
             for (_, t), typed in zip(plan.columns, plan.typed_counts)
         )
+        target = f"{root.rstrip('/')}/{ds['target_folder'].strip('/')}"
         if not packable:
+            clear_packed(target)
             out.append((did, "not_packed", n, None, None))
             continue
         names = [name for name, _ in plan.columns]
         widths = {name: w for (name, t), w in zip(plan.columns, plan.widths) if t == "string"}
         typed = typed_dataset(conv.records(did), plan)
         packed, layout = pack_records(typed, names, string_widths=widths)
-        target = f"{root.rstrip('/')}/{ds['target_folder'].strip('/')}"
         manifest = write_packed(packed, target, layout, level=9, mode="overwrite")
         out.append((did, "ok", int(manifest["n_records"]), layout.width,
                     layout.width * int(manifest["n_records"])))

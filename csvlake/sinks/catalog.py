@@ -8,6 +8,8 @@ rewritten or deleted: dropping an external table only forgets the metadata.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,6 +68,28 @@ def crawl_table(
     return _columns_frame(spark, name)
 
 
+def create_table(
+    spark: SparkSession,
+    name: str,
+    path: str,
+    columns: Sequence[tuple[str, str]],
+    partition_by: Sequence[str] = (),
+) -> DataFrame:
+    """Create or replace Parquet table ``name`` over ``path`` with known column types.
+
+    Partition values keep their declared type: the text ``01`` stays apart from ``1``.
+    Returns the same columns as :func:`crawl_table`.
+    """
+    spark.sql(f"DROP TABLE IF EXISTS {_q(name)}")
+    listed = ", ".join(f"{_q(c)} {t}" for c, t in columns)
+    parts = f" PARTITIONED BY ({', '.join(map(_q, partition_by))})" if partition_by else ""
+    location = path.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"CREATE TABLE {_q(name)} ({listed}) USING parquet{parts} LOCATION '{location}'")
+    if partition_by:
+        spark.catalog.recoverPartitions(name)
+    return _columns_frame(spark, name)
+
+
 def _create_typed_csv_table(
     spark: SparkSession, name: str, path: str, options: dict[str, str]
 ) -> None:

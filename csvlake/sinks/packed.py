@@ -25,6 +25,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -39,9 +40,15 @@ MANIFEST = "_layout.json"
 
 
 def _filesystem(path: str):
+    """The file system and plain path of a local path or a Hadoop-style URI."""
     from pyarrow import fs
 
-    filesystem, root = fs.FileSystem.from_uri(path if "://" in path else f"file://{path}")
+    scheme, colon, rest = path.partition(":")
+    if not colon or "/" in scheme:
+        return fs.LocalFileSystem(), path.rstrip("/")
+    if scheme == "file":
+        return fs.LocalFileSystem(), "/" + rest.strip("/")
+    filesystem, root = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest)}")
     return filesystem, root.rstrip("/")
 
 
@@ -220,6 +227,17 @@ def write_packed(
     return read_manifest(path)
 
 
+def clear_packed(path: str) -> None:
+    """Publish an empty manifest over an earlier packed output, if there is one."""
+    fs_, root = _filesystem(path)
+    manifest = f"{root}/{MANIFEST}"
+    if fs_.get_file_info(manifest).is_file:
+        with fs_.open_input_stream(manifest) as f:
+            known = json.loads(f.read())
+        with fs_.open_output_stream(manifest) as f:
+            f.write(json.dumps(known | {"parts": [], "n_records": 0, "n_bytes": 0}).encode())
+
+
 def read_packed(spark: SparkSession, path: str) -> DataFrame:
     """Decode the parts listed in a packed folder's manifest into typed rows.
 

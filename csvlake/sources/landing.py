@@ -49,6 +49,9 @@ RECORD_SCHEMA = "object_id long, dataset_id long, record_no long, n_fields int,
 
 _MAX_OUT_ROWS = 20_000
 
+#: Unwanted listed rows (about 150 bytes each) that may be sent to every task.
+BROADCAST_ROWS = 500_000
+
 
 def _with_source_ref(landed: DataFrame) -> tuple[DataFrame, bool]:
     """Add the physical position of each row when the input is a file scan."""
@@ -96,15 +99,19 @@ def effective_objects(landed: DataFrame) -> DataFrame:
 
 
 def object_bodies(landed: DataFrame, objects: DataFrame) -> DataFrame:
-    """``(object_id, dataset_id, body)`` of each version listed in ``objects``, once each."""
+    """``(object_id, dataset_id, body)`` of each version listed in ``objects``, once each.
+
+    Most listed rows are wanted, so the few others are what is sent to the scan: up to
+    :data:`BROADCAST_ROWS` of them go to every task, and no body is shuffled.
+    """
     ref, has_ref = _with_source_ref(landed)
     if has_ref and "_src_file" in objects.columns:
-        keys = objects.select("_src_file", "_src_row")
-        return (
-            ref.select("object_id", "dataset_id", "body", "_src_file", "_src_row")
-            .join(keys, ["_src_file", "_src_row"], "left_semi")
-            .select("object_id", "dataset_id", "body")
-        )
+        at = ["_src_file", "_src_row"]
+        others = ref.select(*at).join(objects.select(*at), at, "left_anti")
+        if others.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:
+            others = F.broadcast(others)
+        bodies = ref.select("object_id", "dataset_id", "body", *at)
+        return bodies.join(others, at, "left_anti").select("object_id", "dataset_id", "body")
     return (
         landed.select("object_id", "dataset_id", "body")
         .join(objects.select("object_id"), "object_id", "left_semi")
@@ -232,6 +239,6 @@ def parse_records(bodies: DataFrame) -> DataFrame:
 
 def effective_summaries(landed: DataFrame) -> DataFrame:
     """Summaries of the effective objects joined with their metadata."""
-    eff = effective_objects(landed)
-    summaries = parse_summaries(object_bodies(landed, eff))
-    return eff.join(summaries, "object_id")
+    # Every listed body is parsed where it is scanned; only the small summaries are joined.
+    summaries = parse_summaries(landed).dropDuplicates(["object_id"])
+    return effective_objects(landed).join(summaries, "object_id")

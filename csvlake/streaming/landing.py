@@ -6,9 +6,11 @@ the batch's objects and writes, each into a folder named by the batch id:
 
 * ``_versions/batch=<id>``: one row per object version (key, upload time,
   status, record count, column names);
-* ``_quarantine/batch=<id>``: rejected versions with their status;
+* ``_quarantine/batch=<id>``: rejected versions with their status, among them those of
+  datasets that were not configured when the stream started;
 * ``<target_folder>/batch=<id>``: the accepted rows of each dataset, by header
-  name, as gzip Parquet, with their ``object_id``.
+  name in lower case (``Fips`` and ``fips`` are one column), as gzip Parquet, with their
+  ``object_id``.
 
 A replayed batch overwrites its own folders, so the sink is idempotent and the
 streaming checkpoint makes the load exactly-once across restarts. Replacement
@@ -38,6 +40,10 @@ LANDED_SCHEMA = (
 )
 
 
+#: Columns that the ingest adds to each dataset; a header of the same name gets a suffix.
+OWN_COLUMNS = ("object_id", "record_no", "batch")
+
+
 def _target(out_root: str, folder: str) -> str:
     return f"{out_root.rstrip('/')}/{folder.strip('/')}"
 
@@ -56,7 +62,8 @@ def process_batch(
     try:
         summaries = parse_summaries(objs)
         status = (
-            F.when(F.col("is_empty"), F.lit("empty"))
+            F.when(~F.col("dataset_id").isin(list(targets)) | F.col("dataset_id").isNull(), F.lit("unknown_dataset"))
+            .when(F.col("is_empty"), F.lit("empty"))
             .when(F.col("n_long") > 0, F.lit("too_many_fields"))
             .otherwise(F.lit("ok"))
         )
@@ -98,18 +105,21 @@ def process_batch(
             by_ds.setdefault(r["dataset_id"], []).append(r["name"])
         writes = []
         for did, cols in sorted(by_ds.items()):
-            if did not in targets:
-                continue
-            cols = sorted(cols)
+            spellings: dict[str, list[str]] = {}
+            for c in sorted(cols):
+                spellings.setdefault(c.lower(), []).append(c)
             rows = named.filter(F.col("dataset_id") == did).select(
                 "object_id",
                 "record_no",
                 *[
-                    typed_value(
-                        null_if_token(F.try_element_at(F.col("row"), F.lit(c)), DEFAULT_NA),
-                        declared.get((did, c), "string"),
-                    ).alias(c)
-                    for c in cols
+                    F.coalesce(*[
+                        typed_value(
+                            null_if_token(F.try_element_at(F.col("row"), F.lit(c)), DEFAULT_NA),
+                            next((declared[did, c] for c in same if (did, c) in declared), "string"),
+                        )
+                        for c in same
+                    ]).alias(f"{name}_in_file" if name in OWN_COLUMNS else name)
+                    for name, same in spellings.items()
                 ],
             )
             writes.append(

@@ -1,5 +1,6 @@
-import os
 import datetime as dt
+import glob
+import os
 
 from csvlake.operators import lake as lk
 
@@ -84,28 +85,47 @@ def test_register_adds_every_listed_partition(spark, tmp):
 
     files = listing(spark)
     listed = lk.listed_partitions(files)
-    names = register_lake_tables(spark, lk.crawl_schema(files), tmp, listed, batch=1)
+    names = register_lake_tables(spark, lk.table_columns(files), tmp, listed, batch=1)
     want = {}
     for r in listed.collect():
         want.setdefault(f"lake_{r['table_name']}", set()).add(r["partition_path"])
-    # t1 spells a column two ways with two types, so it is not registered; t4
-    # lists only a marker file and has no columns.
-    assert sorted(names) == ["lake_t2", "lake_t3"]
+    # t4 lists only a marker file and has no columns.
+    assert sorted(names) == ["lake_t1", "lake_t2", "lake_t3"]
+    # t1 types a column as bigint and as double, which widens.
+    assert dict(spark.table("lake_t1").dtypes)["a"] == "double"
     assert want["lake_t2"] == {"state=TX/d=2024-01-02", "state=New York/d=2024-01-03"}
     for name in names:
         if name not in want:
             continue
+        if name == "lake_t2":  # a view over a table for each format, which list their partitions
+            continue
         shown = {r[0] for r in spark.sql(f"SHOW PARTITIONS `{name}`").collect()}
         assert len(shown) == len(want[name])
 
 
+def test_a_table_of_both_formats_reads_every_file(spark, tmp):
+    root = f"{tmp}/lake/t9/p=1"
+    spark.sql("SELECT 1L AS a, 'x' AS b").write.parquet(f"{root}/one")
+    spark.sql("SELECT 2L AS a, 'y' AS b").write.option("header", "true").csv(f"{root}/two")
+    for folder, kind in (("one", "parquet"), ("two", "csv")):
+        (part,) = glob.glob(f"{root}/{folder}/part-*")
+        os.rename(part, f"{root}/part-{folder}.{kind}")
+    files = [(i, f"lake/t9/p=1/part-{n}.{k}", k, 9, T, 1, S) for i, (n, k) in enumerate([("one", "parquet"), ("two", "csv")])]
+    listed = spark.createDataFrame(files, listing(spark).schema)
+    from csvlake.plans.lake import register_lake_tables
+
+    for _ in range(2):  # a rerun registers the same tables anew
+        register_lake_tables(spark, lk.table_columns(listed), tmp, lk.listed_partitions(listed))
+        assert sorted(map(tuple, spark.table("lake_t9").collect())) == [(1, "x", 1), (2, "y", 1)]
+
+
 def test_etl_read_plan(spark, tmp):
     from csvlake.plans import lake as plans
 
     path = os.path.join(tmp, "lake_files.parquet")
     listing(spark).write.parquet(path)
     got = {r["table_name"]: (r["n_files"], r["n_bytes"], r["n_rows"], [tuple(c) for c in r["columns"]])
-           for r in plans.registered_etl_job(spark, tmp).collect()}
+           for r in plans.lake_read_plan(spark, tmp).collect()}
     # t1 spells a as bigint and A as double: one widened column. One t1 file
     # and the csv file of t2 have no row count, so their totals are unknown.
     # Partition keys are columns, with their inferred types.

@@ -1,3 +1,7 @@
+import os
+import subprocess
+import sys
+
 import pytest
 
 from csvlake.session import work_dir
@@ -45,8 +49,20 @@ def test_work_dir_refuses_a_local_folder_on_a_cluster():
         work_dir(_Session("yarn"))
 
 
+def test_work_dir_of_a_real_session_without_the_setting(tmp_path):
+    # A session of its own, since the others in this run have the setting.
+    code = (
+        "from csvlake.session import local_session, new_run_dir\n"
+        "s = local_session(cores=1)\n"
+        "s.range(3).write.parquet(new_run_dir(s, 'a'))\n"
+        "print('same', new_run_dir(s, 'a').rpartition('/')[0] == new_run_dir(s, 'b').rpartition('/')[0])"
+    )
+    env = {**os.environ, "PYTHONPATH": os.path.dirname(os.path.dirname(os.path.abspath(__file__)))}
+    out = subprocess.run([sys.executable, "-c", code], env=env, cwd=tmp_path, capture_output=True, text=True, timeout=120)
+    assert "same True" in out.stdout, out.stderr[-2000:]
+
+
 def test_work_dir_makes_a_local_folder_for_a_local_session():
     s = _Session("local[2]")
     d = work_dir(s)
-    assert s.conf.get("spark.checkpoint.dir") == d
     assert s.sparkContext.checkpoint_dir == d
