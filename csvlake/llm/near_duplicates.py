@@ -8,8 +8,9 @@ Jaccard similarity. Only points before a time at which all registers are filled
 drawn, so a long text costs one draw for each shingle.
 
 Registers are banded, texts that share a band are compared with the band's first text, and
-a pair counts if the exact multiset overlap reaches the threshold. Classes are the connected
-components of these links. Texts equal but for case and punctuation are one node from the
+a pair counts if the exact multiset overlap reaches the threshold. Bands whose texts are not
+all linked by then are divided by a second band and compared again in the same way. Classes
+are the connected components of these links. Texts equal but for case and punctuation are one node from the
 start, so thousands of copies make one comparison.
 """
 
@@ -155,6 +156,37 @@ def _verified(pairs: DataFrame, threshold: float) -> DataFrame:
     return map_batches(pairs.select("a", "b", "text_a", "text_b"), work, "a long, b long")
 
 
+def _similar(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """The ``pairs(a, b)`` of nodes whose ``texts(node, text)`` reach the threshold."""
+    left = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
+    right = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
+    return _verified(pairs.join(left, "a").join(right, "b"), threshold)
+
+
+def _with_firsts(banded: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)`` of each node and the first node of each band it is in.
+
+    Nodes of ``banded(node, part, band)`` with the same part are linked already and make no pair.
+    """
+    first = F.min(F.struct("node", "part")).alias("first")
+    firsts = banded.groupBy("band").agg(first, F.min("part").alias("low"), F.max("part").alias("high"))
+    pairs = banded.join(firsts.where("low < high").select("band", "first"), "band").where("part <> first.part")
+    return pairs.select(F.col("node").alias("a"), F.col("first.node").alias("b")).distinct()
+
+
+def _divided(banded: DataFrame) -> DataFrame:
+    """Bands that still hold several parts, divided by each further such band of their nodes.
+
+    Texts with a long passage in common share a band now and then, and its first text may be
+    similar to none of the others. Similar texts share many bands, so they also meet in these
+    narrower ones, where few others are left to come first.
+    """
+    open_bands = banded.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
+    kept = banded.join(open_bands, "band", "left_semi").groupBy("node", "part").agg(F.collect_set("band").alias("bands"))
+    both = F.transform("bands", lambda x: F.transform(F.filter("bands", lambda y: y > x), lambda y: F.xxhash64(x, y)))
+    return kept.select("node", "part", F.explode(F.flatten(both)).alias("band"))
+
+
 def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """Near-duplicate class of every row of ``docs(doc_id, text)``.
 
@@ -166,18 +198,20 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, bands: int =
     """
     signed = stored(signatures(docs, bands, rows), "signatures")
     nodes = signed.where("node is not null").select("node", "bands").dropDuplicates(["node"])
-    banded = nodes.select("node", F.explode("bands").alias("band"))
-    heads = banded.groupBy("band").agg(F.min("node").alias("head"), F.max("node").alias("other")).where("head < other")
-    pairs = banded.join(heads.select("band", "head"), "band").where("node <> head")
-    pairs = stored(pairs.select(F.col("node").alias("a"), F.col("head").alias("b")).distinct(), "pairs")
+    banded = nodes.select("node", F.col("node").alias("part"), F.explode("bands").alias("band"))
+    pairs = stored(_with_firsts(banded), "pairs")
 
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     texts = _nodes_with_text(docs).join(wanted, "node", "left_semi").groupBy("node").agg(F.min("text").alias("text"))
     texts = stored(texts, "texts")
-    compared = pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a").join(
-        texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b"
-    )
-    found = components(_verified(compared, threshold))
+    links = stored(_similar(pairs, texts, threshold), "similar")
+    found = components(links)
+
+    # All nodes that share a band have their text in ``texts`` already.
+    parted = banded.drop("part").join(found, "node", "left").select("node", F.coalesce("component", "node").alias("part"), "band")
+    more = stored(_with_firsts(_divided(stored(parted, "parted"))).join(pairs, ["a", "b"], "left_anti"), "pairs")
+    if not more.isEmpty():
+        found = components(links.union(_similar(more, texts, threshold)))
 
     members = signed.join(found, "node", "left").select("doc_id", "text_key", F.coalesce("component", "node").alias("node"))
     # Stored, so that the classes are counted where their rows lie before these are dealt out.

@@ -108,6 +108,18 @@ def test_near_duplicate_classes_match_brute_force(spark):
     assert found == {i: first[c] for i, c in enumerate(label)}
 
 
+def test_near_duplicates_among_texts_with_a_passage_in_common(spark):
+    rng = random.Random(11)
+    passage, texts = sentence(rng, 120), []
+    for _ in range(60):
+        own = sentence(rng, 40).split()
+        texts += [" ".join([passage, *own]), " ".join([passage, *own[:-1], "end"])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    # Texts of different pairs have a similarity of 0.6 and often share a band.
+    found = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
+    assert found == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_near_duplicates_of_odd_rows(spark, odd):
     kept = near_duplicates.drop_near_duplicates(odd)
     assert kept.columns == odd.columns
