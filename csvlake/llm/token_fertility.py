@@ -28,6 +28,8 @@ WINDOW = 8
 WIDTHS = 2.5
 #: Least quartile distance, for measures that are the same in most texts.
 LEAST = 0.002
+#: Languages whose bands (about 150 bytes each) are sent to every task; more are joined by shuffle.
+SENT_GROUPS = 50_000
 MEASURES = ("chars_per_token", "fallback_share", "token_entropy")
 FIELDS = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
@@ -150,6 +152,9 @@ def add_bands(measured: DataFrame, widths: float = WIDTHS) -> DataFrame:
         return F.col(m).between(mid - wider * F.greatest(mid - low, F.lit(LEAST)), mid + 2 * wider * F.greatest(high - mid, F.lit(LEAST)))
 
     ok = inside(MEASURES[0]) & inside(MEASURES[1]) & inside(MEASURES[2])
+    quantiles = stored(quantiles, "bands")
+    if quantiles.count() <= SENT_GROUPS:
+        quantiles = F.broadcast(quantiles)
     joined = grouped.join(quantiles, "band_group", "left").withColumn("in_bands", F.coalesce(ok, F.lit(True)))
     return joined.drop("band_group", "usual_q", *[f"{m}_q" for m in MEASURES])
 
