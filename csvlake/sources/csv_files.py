@@ -1,44 +1,126 @@
 """Read headed CSV files from any Spark-reachable path into a typed DataFrame.
 
-Each file is read whole by one task (as Spark's own multi-line CSV reader
-does), split into records with the library's dialect, and checked: an empty
+Files are split into records with the library's dialect and checked: an empty
 file, a record with more fields than the header, or files whose headers differ
 raise. Header names are made unique (``a,a,,B,b`` gives ``a, a.1, Unnamed: 2,
 B, b.1``), short records are padded with NULL, missing-value tokens become NULL
 and each column gets the type the inference rules give over *all* its values
 (no sampling), unless ``schema`` names its type.
 
-Only the per-file check rows (one small row per file) reach the driver.
+A value may hold line breaks inside quotes, so by default one task reads a whole
+file (as Spark's own multi-line CSV reader does). Files without such values can be
+read with ``multi_line=False``: Spark then splits a large file over many tasks.
+Gzip files work both ways, each in one task.
+
+Each file is parsed once. The records are kept under the session's work folder,
+where the checks, the type inference and the returned table read them. Only a
+header and the checks' results reach the driver.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+import gzip
+from collections.abc import Iterable, Iterator, Mapping
+from itertools import islice
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from csvlake.functions.csvtext import decode_body, split_records, unique_names
 from csvlake.functions.missing import DEFAULT_NA, null_if_token
 from csvlake.functions.types import typed_value
 from csvlake.operators.columns import infer_schema, table_shape
-from csvlake.sources.landing import parse_records, parse_summaries
+from csvlake.session import new_run_dir
+
+# A row is a file's ``header``, a ``record``, or an ``open`` line that ends inside quotes.
+_ROW_SCHEMA = "path string, kind string, fields array<string>"
+_ROW_ARROW = pa.schema([("path", pa.string()), ("kind", pa.string()), ("fields", pa.list_(pa.string()))])
+_MAX_OUT_ROWS = 20_000
+
+Row = tuple[str, str, list[str]]
 
 
 class CsvFileError(ValueError):
     """A CSV file that cannot be loaded as a table."""
 
 
-def _files(spark: SparkSession, path: str) -> DataFrame:
-    return (
-        spark.read.format("binaryFile")
-        .load(path)
-        .select(
-            F.xxhash64("path").alias("object_id"),
-            F.lit(0).cast("bigint").alias("dataset_id"),
-            F.col("path"),
-            F.col("content").alias("body"),
+def _in_batches(rows: Iterator[Row]) -> Iterator[pa.RecordBatch]:
+    while chunk := list(islice(rows, _MAX_OUT_ROWS)):
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(column, field.type) for column, field in zip(zip(*chunk), _ROW_ARROW)], schema=_ROW_ARROW
         )
+
+
+def _rows_of_files(batches: Iterator[pa.RecordBatch]) -> Iterator[Row]:
+    for batch in batches:
+        for path, content in zip(*(c.to_pylist() for c in batch.columns)):
+            if content.startswith(b"\x1f\x8b"):
+                content = gzip.decompress(content)
+            records, _ = split_records(decode_body(content)[0])
+            yield path, "header", unique_names(records[0]) if records else []
+            for record in records[1:]:
+                yield path, "record", record
+
+
+def _rows_of_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[Row]:
+    """Rows of file pieces, whose lines arrive in order; the piece at 0 has the header."""
+    piece, headed = (None, None), True
+    for batch in batches:
+        for path, start, line in zip(*(c.to_pylist() for c in batch.columns)):
+            if (path, start) != piece:
+                if not headed:
+                    yield piece[0], "header", []
+                piece, headed = (path, start), start > 0
+            text = line.decode("utf-8", "replace") if headed else decode_body(line)[0]
+            for record in split_records(text + "\n")[0]:
+                if record[-1].endswith("\n"):
+                    yield path, "open", []
+                elif headed:
+                    yield path, "record", record
+                else:
+                    yield path, "header", unique_names(record)
+                headed = True
+    if not headed:
+        yield piece[0], "header", []
+
+
+def _parsed(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
+    if multi_line:
+        files = spark.read.format("binaryFile").load(path).select("path", "content")
+        return files.mapInArrow(lambda batches: _in_batches(_rows_of_files(batches)), _ROW_SCHEMA)
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path"), F.col("_metadata.file_block_start"), F.col("value").cast("binary")
     )
+    return lines.mapInArrow(lambda batches: _in_batches(_rows_of_lines(batches)), _ROW_SCHEMA)
+
+
+def _checked_header(rows: DataFrame, path: str) -> list[str]:
+    """The column names that all files share; raises for files that can't be loaded."""
+    header = F.when(F.col("kind") == "header", F.col("fields"))
+    # One aggregate row, whatever the number of files. The least and greatest header
+    # differ exactly when the files disagree.
+    c = rows.where("kind <> 'record'").agg(
+        F.count(header).alias("n_files"),
+        F.min(F.when(F.size(header) == 0, F.col("path"))).alias("empty"),
+        F.min(F.when(F.col("kind") == "open", F.col("path"))).alias("open"),
+        F.min(header).alias("first"),
+        F.max(header).alias("last"),
+    ).first()
+    if c["open"] is not None:
+        raise CsvFileError(f"{c['open']} has a line break inside quotes; read it with multi_line=True")
+    if not c["n_files"]:
+        # File scans skip zero-byte files, so an empty file shows up here.
+        raise CsvFileError(f"no non-empty files at {path}")
+    if c["empty"] is not None:
+        raise CsvFileError(f"{c['empty']} is empty")
+    if c["first"] != c["last"]:
+        raise CsvFileError(f"files under {path} have different headers: {[tuple(c['first']), tuple(c['last'])]}")
+    long = rows.where((F.col("kind") == "record") & (F.size("fields") > len(c["first"])))
+    worst = long.groupBy("path").count().agg(F.min(F.struct("path", "count")).alias("file")).first()["file"]
+    if worst is not None:
+        raise CsvFileError(f"{worst['path']} has {worst['count']} record(s) longer than its header")
+    return list(c["first"])
 
 
 def read_csv(
@@ -48,46 +130,21 @@ def read_csv(
     schema: Mapping[str, str] | None = None,
     infer: bool = True,
     tokens: Iterable[str] = DEFAULT_NA,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Load the CSV files at ``path`` (a file, folder or glob) as one table.
 
     With ``infer=False`` every column is returned as raw text (tokens kept).
     ``schema`` maps column names to ``bigint``, ``double``, ``boolean`` or
-    ``string`` and overrides inference for those columns.
+    ``string`` and overrides inference for those columns. ``multi_line=False``
+    splits large files over tasks, and raises if a value holds a line break.
     """
     tokens = list(tokens)
-    files = _files(spark, path)
-    checks = parse_summaries(files.select("object_id", "body")).join(
-        files.select("object_id", "path"), "object_id"
-    )
-    # One aggregate row, whatever the number of files: the first empty file,
-    # the first file with over-long records, and the least and greatest header
-    # (they differ exactly when the files disagree).
-    c = checks.agg(
-        F.count(F.lit(1)).alias("n_files"),
-        # No header fields (only blank lines) counts as empty too.
-        F.min(
-            F.when(F.col("is_empty") | (F.coalesce(F.size("columns"), F.lit(0)) == 0), F.col("path"))
-        ).alias("empty"),
-        F.min(F.when(F.col("n_long") > 0, F.struct("path", "n_long"))).alias("long"),
-        F.min("columns").alias("first_header"),
-        F.max("columns").alias("last_header"),
-    ).first()
-    if not c["n_files"]:
-        # File scans skip zero-byte files, so an empty file shows up here.
-        raise CsvFileError(f"no non-empty files at {path}")
-    if c["empty"] is not None:
-        raise CsvFileError(f"{c['empty']} is empty")
-    if c["long"] is not None:
-        raise CsvFileError(f"{c['long']['path']} has {c['long']['n_long']} record(s) longer than its header")
-    if c["first_header"] != c["last_header"]:
-        raise CsvFileError(
-            f"files under {path} have different headers: "
-            f"{[tuple(c['first_header']), tuple(c['last_header'])]}"
-        )
-    names = list(c["first_header"])
-    records = parse_records(files.select("object_id", "dataset_id", "body"))
-    raw = records.select(
+    stage = new_run_dir(spark, "csv_records")
+    _parsed(spark, path, multi_line).write.parquet(stage)
+    rows = spark.read.schema(_ROW_SCHEMA).parquet(stage)
+    names = _checked_header(rows, path)
+    raw = rows.where("kind = 'record'").select(
         *[F.get(F.col("fields"), i).alias(name) for i, name in enumerate(names)]
     )
     if not infer:
@@ -107,6 +164,7 @@ def csv_to_parquet(
     level: int = 9,
     mode: str = "errorifexists",
     partition_by: Iterable[str] = (),
+    multi_line: bool = True,
 ) -> DataFrame:
     """Convert the CSV files at ``src`` into a gzip Parquet dataset at ``dst``.
 
@@ -114,6 +172,6 @@ def csv_to_parquet(
     """
     from csvlake.sinks.files import write_gzip_parquet
 
-    table = read_csv(spark, src, schema=schema)
+    table = read_csv(spark, src, schema=schema, multi_line=multi_line)
     write_gzip_parquet(table, dst, level=level, mode=mode, partition_by=list(partition_by))
     return table_shape(spark.read.parquet(dst))

@@ -1,9 +1,11 @@
+import gzip
 import os
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
 
-from csvlake.sources.csv_files import CsvFileError, csv_to_parquet, read_csv
+from csvlake.sources.csv_files import CsvFileError, _parsed, csv_to_parquet, read_csv
 
 
 def _write(tmp, name, data: bytes):
@@ -74,6 +76,39 @@ def test_reordered_headers_raise(spark, tmp):
         read_csv(spark, os.path.join(tmp, "m"))
 
 
+def test_large_files_are_split(spark, tmp):
+    # Rows made up for the test: CRLF, blank lines, quotes, short records and a bad byte.
+    lines = [f'{i},"a ""b"", {i}",{i / 4}\r\n' if i % 7 else f"{i},x\n\n" for i in range(3000)]
+    data = b"\xef\xbb\xbf\n" + ("id,name,id\n" + "".join(lines)).encode() + b"3000,Do\xf1a,1"
+    for name in ("a", "b"):
+        _write(tmp, f"split/{name}.csv", data)
+    _write(tmp, "split/c.csv.gz", gzip.compress(data))
+    path = os.path.join(tmp, "split")
+    whole = read_csv(spark, path)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        assert _parsed(spark, path, multi_line=False).rdd.getNumPartitions() > 8
+        split = read_csv(spark, path, multi_line=False)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert split.schema == whole.schema and split.columns == ["id", "name", "id.1"]
+    rows = Counter(tuple(r) for r in split.collect())
+    assert rows == Counter(tuple(r) for r in whole.collect()) and set(rows.values()) == {3}
+    assert len(rows) == 3001
+
+
+def test_checks_of_split_files(spark, tmp):
+    for name, data, message in [
+        ("long", b"a,b\n1,2,3\n1,2,3\n", "2 record\\(s\\) longer"),
+        ("open", b'a,b\n1,"two\nlines"\n', "line break inside quotes"),
+        ("blank", b"\n\r\n\n", "blank.csv is empty"),
+        ("none", b"", "no non-empty files"),
+    ]:
+        with pytest.raises(CsvFileError, match=message):
+            read_csv(spark, _write(tmp, f"checks/{name}.csv", data), multi_line=False)
+
+
 def test_csv_to_parquet(spark, tmp):
     src = _write(tmp, "s/counties.csv", COUNTIES)
     dst = os.path.join(tmp, "out")
