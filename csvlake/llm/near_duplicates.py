@@ -27,6 +27,8 @@ from csvlake.sources.tables import load_table
 
 SHINGLE = 5
 BANDS, ROWS = 24, 5
+#: Size (log2 of its bits, 4 MB) of the bitmap that tells tasks which texts may be compared.
+MARK_BITS = 25
 _U = np.uint64
 
 
@@ -118,7 +120,28 @@ def text_key() -> Column:
     return F.xxhash64("text").alias("text_key")
 
 
-def _nodes_with_text(docs: DataFrame) -> DataFrame:
+def _marks(nodes: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size in which the bit of every one of ``nodes(node)`` is set.
+
+    Other nodes may share a bit with one of these, the more of them there are.
+    """
+    place = F.col("node").bitwiseAND((1 << MARK_BITS) - 1) + 1
+    bits = F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")
+    found = nodes.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(bits).toArrow()
+    marks = np.zeros((1 << MARK_BITS - 15, 4096), np.uint8)
+    for bucket, part in zip(found["bucket"], found["bits"], strict=True):
+        marks[bucket.as_py() - 1] = np.frombuffer(part.as_buffer(), np.uint8)
+    return marks.ravel()
+
+
+def _node_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``(node, text)`` with one text for each node of ``wanted(node)``.
+
+    Tasks leave out texts that the bitmap rules out, and further copies within a batch, so
+    that neither is shuffled. The join then takes out what only shares a bit.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(_marks(wanted))
+
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         nodes = []
         for texts in text_slices(batch.column(0)):
@@ -126,9 +149,13 @@ def _nodes_with_text(docs: DataFrame) -> DataFrame:
             place = np.arange(len(words)) - np.repeat(words.of[:-1], np.diff(words.of))
             sums = np.concatenate([np.zeros(1, _U), np.cumsum(mix(hashes + mix(place)), dtype=_U)])
             nodes.append(mix(sums[words.of[1:]] - sums[words.of[:-1]]).view(np.int64))
-        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(nodes)), batch.column(0)], ["node", "text"])
+        node, at = np.unique(np.concatenate(nodes), return_index=True)
+        bit = node & (1 << MARK_BITS) - 1
+        marked = shared.value[bit >> 3] >> (bit & 7).astype(np.uint8) & 1 == 1
+        return pa.RecordBatch.from_arrays([pa.array(node[marked]), batch.column(0).take(pa.array(at[marked]))], ["node", "text"])
 
-    return map_batches(docs.select("text"), work, "node long, text string")
+    found = map_batches(docs.select("text"), work, "node long, text string")
+    return found.join(wanted, "node", "left_semi").groupBy("node").agg(F.min("text").alias("text"))
 
 
 def multiset_similarity(a: Texts, b: Texts) -> np.ndarray:
@@ -201,9 +228,8 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, bands: int =
     banded = nodes.select("node", F.col("node").alias("part"), F.explode("bands").alias("band"))
     pairs = stored(_with_firsts(banded), "pairs")
 
-    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    texts = _nodes_with_text(docs).join(wanted, "node", "left_semi").groupBy("node").agg(F.min("text").alias("text"))
-    texts = stored(texts, "texts")
+    wanted = stored(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct(), "wanted")
+    texts = stored(_node_texts(docs, wanted), "texts")
     links = stored(_similar(pairs, texts, threshold), "similar")
     found = components(links)
 
