@@ -240,14 +240,15 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, bands: int =
         found = components(links.union(_similar(more, texts, threshold)))
 
     members = signed.join(found, "node", "left").select("doc_id", "text_key", F.coalesce("component", "node").alias("node"))
-    # Stored, so that the classes are counted where their rows lie before these are dealt out.
+    # Both are stored, so that classes are counted where their rows lie, and the join can split a large class.
     members = stored(members, "members")
     sizes = members.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
+    sizes = stored(sizes.where("class_size > 1"), "sizes")
     return members.join(sizes, "node", "left").select(
         "doc_id",
         "text_key",
         "node",
-        F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
+        F.when(F.col("class_size").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
         F.coalesce("class_size", F.lit(1)).alias("class_size"),
     )
 
