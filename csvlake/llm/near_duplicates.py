@@ -7,11 +7,12 @@ register. Two texts agree in a register with probability sum(min) / sum(max), th
 Jaccard similarity. Only points before a time at which all registers are filled need to be
 drawn, so a long text costs one draw for each shingle.
 
-Registers are banded, texts that share a band are compared with the band's first text, and
-a pair counts if the exact multiset overlap reaches the threshold. Bands whose texts are not
-all linked by then are divided by a second band and compared again in the same way. Classes
-are the connected components of these links. Texts equal but for case and punctuation are one node from the
-start, so thousands of copies make one comparison.
+Registers are banded, texts that share a band are compared, and a pair counts if the exact
+multiset overlap reaches the threshold. Classes are the connected components of these links,
+so texts that are linked already need no comparison: each band starts with the text that has
+most in common with others, and goes on with further texts until all that are left are linked.
+Texts equal but for case and punctuation are one node from the start, so thousands of copies
+make one comparison.
 """
 
 from __future__ import annotations
@@ -190,28 +191,53 @@ def _similar(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     return _verified(pairs.join(left, "a").join(right, "b"), threshold)
 
 
-def _with_firsts(banded: DataFrame) -> DataFrame:
-    """Pairs ``(a, b)`` of each node and the first node of each band it is in.
+def _shared_bands(nodes: DataFrame) -> DataFrame:
+    """``(band, node, weight)`` of bands with several of ``nodes(node, bands)``.
 
-    Nodes of ``banded(node, part, band)`` with the same part are linked already and make no pair.
+    The weight of a node counts the nodes in all its bands. The original of many edited copies
+    shares more bands with them than they do with each other, so it has the greatest.
     """
-    first = F.min(F.struct("node", "part")).alias("first")
-    firsts = banded.groupBy("band").agg(first, F.min("part").alias("low"), F.max("part").alias("high"))
-    pairs = banded.join(firsts.where("low < high").select("band", "first"), "band").where("part <> first.part")
-    return pairs.select(F.col("node").alias("a"), F.col("first.node").alias("b")).distinct()
+    banded = nodes.select("node", F.explode("bands").alias("band"))
+    sizes = banded.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    shared = stored(banded.join(sizes, "band"), "shared")
+    return shared.select("band", "node").join(shared.groupBy("node").agg(F.sum("size").alias("weight")), "node")
 
 
-def _divided(banded: DataFrame) -> DataFrame:
-    """Bands that still hold several parts, divided by each further such band of their nodes.
+def _open_bands(members: DataFrame) -> DataFrame:
+    """The ``members(band, node, weight, part)`` of bands with several parts, and each band's largest part."""
+    parts = members.groupBy("band", "part").agg(F.count("*").alias("n"), F.max("weight").alias("weight"))
+    largest = F.max_by("part", F.struct("n", -F.col("weight"), "part")).alias("largest")
+    return members.join(parts.groupBy("band").agg(largest, F.count("*").alias("parts")).where("parts > 1").drop("parts"), "band")
 
-    Texts with a long passage in common share a band now and then, and its first text may be
-    similar to none of the others. Similar texts share many bands, so they also meet in these
-    narrower ones, where few others are left to come first.
+
+def _linked(shared: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """Components ``(node, component)`` of the similar nodes among those that share a band.
+
+    In each pass some nodes of each band are compared with all others there that are not linked
+    to them, and then leave the band. One of two nodes in different parts is outside the largest
+    part, so only those take a turn. Their number grows from pass to pass, which keeps the
+    passes few in a large band of unlike texts.
     """
-    open_bands = banded.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-    kept = banded.join(open_bands, "band", "left_semi").groupBy("node", "part").agg(F.collect_set("band").alias("bands"))
-    both = F.transform("bands", lambda x: F.transform(F.filter("bands", lambda y: y > x), lambda y: F.xxhash64(x, y)))
-    return kept.select("node", "part", F.explode(F.flatten(both)).alias("band"))
+    members, turns = shared.withColumn("part", F.col("node")), 1
+    compared, links, found = None, None, None
+    while not (members := stored(_open_bands(members), "members")).isEmpty():
+        block = F.pmod(F.xxhash64("node", F.lit(turns)), F.lit(turns)).alias("block")
+        first = F.max_by(F.struct("node", "part"), F.struct("weight", "node")).alias("first")
+        firsts = members.where("part <> largest").groupBy("band", block).agg(first)
+        firsts = stored(firsts.select("band", F.col("first.node").alias("first"), F.col("first.part").alias("first_part")), "firsts")
+        pairs = members.join(firsts, "band").where("part <> first_part")
+        pairs = pairs.select(F.least("node", "first").alias("a"), F.greatest("node", "first").alias("b")).distinct()
+        pairs = stored(pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti"), "pairs")
+        compared = pairs if compared is None else compared.union(pairs)
+        similar = stored(_similar(pairs, texts, threshold), "similar")
+        if found is None or not similar.isEmpty():
+            links = similar if links is None else links.union(similar)
+            found = components(links)
+        members = members.join(firsts.select("band", F.col("first").alias("node")), ["band", "node"], "left_anti")
+        members = members.select("band", "node", "weight").join(found, "node", "left")
+        members = members.select("band", "node", "weight", F.coalesce("component", "node").alias("part"))
+        turns *= 8
+    return found if found is not None else components(shared.select(F.col("node").alias("a"), F.col("node").alias("b")))
 
 
 def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
@@ -225,19 +251,9 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, bands: int =
     """
     signed = stored(signatures(docs, bands, rows), "signatures")
     nodes = signed.where("node is not null").select("node", "bands").dropDuplicates(["node"])
-    banded = nodes.select("node", F.col("node").alias("part"), F.explode("bands").alias("band"))
-    pairs = stored(_with_firsts(banded), "pairs")
-
-    wanted = stored(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct(), "wanted")
-    texts = stored(_node_texts(docs, wanted), "texts")
-    links = stored(_similar(pairs, texts, threshold), "similar")
-    found = components(links)
-
-    # All nodes that share a band have their text in ``texts`` already.
-    parted = banded.drop("part").join(found, "node", "left").select("node", F.coalesce("component", "node").alias("part"), "band")
-    more = stored(_with_firsts(_divided(stored(parted, "parted"))).join(pairs, ["a", "b"], "left_anti"), "pairs")
-    if not more.isEmpty():
-        found = components(links.union(_similar(more, texts, threshold)))
+    shared = stored(_shared_bands(nodes), "bands")
+    texts = stored(_node_texts(docs, stored(shared.select("node").distinct(), "wanted")), "texts")
+    found = _linked(shared, texts, threshold)
 
     members = signed.join(found, "node", "left").select("doc_id", "text_key", F.coalesce("component", "node").alias("node"))
     # Both are stored, so that classes are counted where their rows lie, and the join can split a large class.

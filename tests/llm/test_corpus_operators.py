@@ -120,6 +120,20 @@ def test_near_duplicates_among_texts_with_a_passage_in_common(spark):
     assert found == {i: i - i % 2 for i in range(len(texts))}
 
 
+def test_edited_copies_of_one_text_are_one_class(spark):
+    rng = random.Random(12)
+    original = sentence(rng, 300, 9999).split()
+    texts = []
+    for i in range(1000):
+        copy = original[:]
+        for at in rng.sample(range(300), 5):
+            copy[at] = f"new{i}x{at}"
+        texts.append(" ".join(copy))
+    # The copies are similar to the original, but most of them not to each other.
+    docs = spark.createDataFrame(list(enumerate([*texts, " ".join(original)])), "doc_id long, text string")
+    assert {r.class_size for r in near_duplicates.near_duplicate_classes(docs).collect()} == {1001}
+
+
 def test_near_duplicates_of_odd_rows(spark, odd):
     kept = near_duplicates.drop_near_duplicates(odd)
     assert kept.columns == odd.columns
