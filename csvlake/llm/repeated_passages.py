@@ -1,11 +1,12 @@
 """Removes passages that repeat, within a text or across documents, keeping the first.
 
-Each line is a unit, and a longer line is cut further at points that its own words choose
-(where the hash of two neighbouring words is the least for three words around). A passage
-pasted into the middle of another paragraph is so cut at the same points as its original.
-Unit digests are grouped over the whole corpus; the occurrence in the document with the
-least doc_id, first in its text, stays. Other occurrences go if neighbouring repeated units
-make a run of at least ``min_words`` words, so a chance repeat of a short phrase is left.
+Each line with words has a digest, and a line that occurred before goes, however short it is.
+Lines are also cut into units at points that their own words choose (where the hash of two
+neighbouring words is the least for three words around). A passage pasted into the middle of
+another paragraph is so cut at the same points as its original. Digests are grouped over the
+whole corpus; the occurrence in the document with the least doc_id, first in its text, stays.
+Other occurrences of units go if neighbouring repeated units make a run of at least
+``min_words`` words, so a chance repeat of a short phrase inside a line is left.
 """
 
 from __future__ import annotations
@@ -29,13 +30,15 @@ _LAST = (1 << 63) - 1
 
 @dataclass
 class Units:
-    """Unit ``u`` has words ``first[u]`` to ``first[u + 1]``."""
+    """Unit ``u`` has words ``first[u]`` to ``first[u + 1]``, line ``i`` units ``line[i]`` to ``line[i + 1]``."""
 
     words: Words
     first: np.ndarray
     new_line: np.ndarray
     doc: np.ndarray
     digest: np.ndarray
+    line: np.ndarray
+    line_digest: np.ndarray
 
     @property
     def size(self) -> np.ndarray:
@@ -59,27 +62,46 @@ def find_units(texts: Texts) -> Units:
             least &= (pair[inner] < pair[AROUND - k : n - AROUND - k]) & (pair[inner] < pair[AROUND + k : n - AROUND + k])
         cut[inner] |= least
     first = np.flatnonzero(cut)
-    place = np.arange(n) - np.repeat(first, np.diff(np.append(first, n)))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(hashes + mix(place)), dtype=np.uint64)])
     bounds = np.append(first, n)
-    return Units(words, bounds, begins[first], doc[first], mix(sums[bounds[1:]] - sums[bounds[:-1]]))
+    lines = np.append(np.flatnonzero(begins[first]), len(first))
+    # A line's digest differs from that of a unit with the same words.
+    line_digest = mix(_digests(hashes, bounds[lines]) + np.uint64(1))
+    return Units(words, bounds, begins[first], doc[first], _digests(hashes, bounds), lines, line_digest)
+
+
+def _digests(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """One hash of the words between each two neighbouring ``bounds``, which cover all words."""
+    place = np.arange(len(hashes)) - np.repeat(bounds[:-1], np.diff(bounds))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(hashes + mix(place)), dtype=np.uint64)])
+    return mix(sums[bounds[1:]] - sums[bounds[:-1]])
+
 
+def _own_key(digest: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    return mix(digest + doc.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
-def _own_key(units: Units) -> np.ndarray:
-    return mix(units.digest + units.doc.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+
+def _repeated(key: np.ndarray, seen: np.ndarray) -> np.ndarray:
+    """Whether each key is in ``seen`` or came before."""
+    _, at = np.unique(key, return_index=True)
+    again = np.ones(len(key), bool)
+    again[at] = False
+    return again | np.isin(key, seen)
 
 
 def unit_digests(docs: DataFrame) -> DataFrame:
-    """``(rank, digests)``: the distinct unit digests of each text."""
+    """``(rank, digests)``: the distinct digests of each text's lines and units."""
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         parts = []
         for texts in text_slices(batch.column(1)):
             units = find_units(texts)
-            _, at = np.unique(_own_key(units), return_index=True)
-            at = np.sort(at[units.size[at] >= MIN_UNIT])
-            of = np.searchsorted(units.doc[at], np.arange(len(texts) + 1))
-            parts.append(list_column(units.digest[at].view(np.int64), of, pa.int64()))
+            long = units.size >= MIN_UNIT
+            digest = np.concatenate([units.digest[long], units.line_digest])
+            doc = np.concatenate([units.doc[long], units.doc[units.line[:-1]]])
+            _, at = np.unique(_own_key(digest, doc), return_index=True)
+            at = at[np.argsort(doc[at], kind="stable")]
+            of = np.searchsorted(doc[at], np.arange(len(texts) + 1))
+            parts.append(list_column(digest[at].view(np.int64), of, pa.int64()))
         return pa.RecordBatch.from_arrays([batch.column(0), pa.concat_arrays(parts)], ["rank", "digests"])
 
     return map_batches(docs.select(_rank(), "text"), work, "rank long, digests array<long>")
@@ -89,28 +111,34 @@ def _rank():
     return F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)).alias("rank")
 
 
+def _runs(marked: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Where runs of equally marked units of one text begin, and the end of the last."""
+    edge = np.ones(len(doc) + 1, bool)
+    edge[1:-1] = (marked[1:] != marked[:-1]) | (doc[1:] != doc[:-1])
+    return np.flatnonzero(edge)
+
+
 def removed_ranges(texts: Texts, seen: pa.Array, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Byte ranges to remove, and the text of each. ``seen`` lists digests found earlier."""
     units = find_units(texts)
-    size, key, n = units.size, _own_key(units), len(units.doc)
+    size, n = units.size, len(units.doc)
     if not n:
         return (np.zeros(0, np.int64),) * 3
-    _, at = np.unique(key, return_index=True)
-    repeated = np.ones(n, bool)
-    repeated[at] = False
     flat = seen.flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
     owner = np.repeat(np.arange(len(texts)), np.asarray(pa.compute.fill_null(pa.compute.list_value_length(seen), 0)))
-    repeated |= np.isin(key, mix(flat + owner.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)))
-    repeated &= size >= MIN_UNIT
-    # A tiny line between two repeated units goes with them.
-    tiny = size < MIN_UNIT
+    earlier = _own_key(flat, owner)
+    in_line = np.diff(units.line)
+    whole = np.repeat(_repeated(_own_key(units.line_digest, units.doc[units.line[:-1]]), earlier), in_line)
+    repeated = _repeated(_own_key(units.digest, units.doc), earlier) & (size >= MIN_UNIT) | whole
+    # A tiny piece of a line between two repeated units goes with them.
+    tiny = (size < MIN_UNIT) & (np.repeat(in_line, in_line) > 1)
     inner = tiny[1:-1] & repeated[:-2] & repeated[2:] & (units.doc[:-2] == units.doc[2:])
     repeated[1:-1] |= inner
-    edge = np.ones(n + 1, bool)
-    edge[1:-1] = (repeated[1:] != repeated[:-1]) | (units.doc[1:] != units.doc[:-1])
-    run = np.flatnonzero(edge)
+    run = _runs(repeated, units.doc)
     total = units.first[run[1:]] - units.first[run[:-1]]
-    take = repeated[run[:-1]] & (total >= min_words)
+    gone = np.repeat(repeated[run[:-1]] & (total >= min_words), np.diff(run)) | whole
+    run = _runs(gone, units.doc)
+    take = gone[run[:-1]]
     head, tail = run[:-1][take], run[1:][take]
     start = units.words.start[units.first[head]]
     after = np.append(units.words.start, len(texts.data))[units.first[tail]]
@@ -147,6 +175,7 @@ def _cut(column: pa.Array, seen: pa.Array, min_words: int) -> tuple[pa.Array, pa
 def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with repeated passages cut from ``text``, plus a column of what was cut.
 
+    Whole lines go at any length; ``min_words`` holds for passages inside lines.
     The added column ``removed`` is an array of ``(start, end)`` character offsets into the
     original text. A null text stays null and an empty one empty. Rows that share a doc_id
     (repeated rows too) count as one document for what came first elsewhere, so they are cut

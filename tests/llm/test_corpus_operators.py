@@ -150,7 +150,7 @@ def test_repeated_passages_are_cut_once(spark):
     texts = [f"{own[0]}\n{passage}", f"{own[1]} {passage} {own[2]}", f"{line}\n{own[3]}\n{line}", "short line\nshort line"]
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
     out = {r.doc_id: r for r in repeated_passages.remove_repeated_passages(docs).collect()}
-    assert out[0].text == texts[0] and out[3].text == texts[3]
+    assert out[0].text == texts[0] and out[3].text == "short line\n"
     assert own[1] in out[1].text and own[2] in out[1].text
     assert len(set(passage.split()) & set(out[1].text.split())) < 25
     assert out[2].text == f"{line}\n{own[3]}\n"
@@ -159,6 +159,15 @@ def test_repeated_passages_are_cut_once(spark):
         assert cut == out[i].text
 
 
+def test_repeated_lines_go_whatever_their_length(spark):
+    nine = "one two three four five six seven eight nine"
+    texts = [f"Menu\ntea\ngreen tea\n{nine}", f"soup\n{nine}\nbread", "Menu\ntea\ngreen tea\nblack tea", f"He said {nine} again", "Tea"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    out = {r.doc_id: r.text for r in repeated_passages.remove_repeated_passages(docs).collect()}
+    # Nine words inside a longer line are no line of their own.
+    assert out == {0: texts[0], 1: "soup\nbread", 2: "black tea", 3: texts[3], 4: ""}
+
+
 def test_repeated_passages_of_odd_rows(spark, odd):
     out = repeated_passages.remove_repeated_passages(odd)
     assert out.columns == [*odd.columns, "removed"]
