@@ -34,6 +34,8 @@ HELD = 1 << 17
 WINDOW = 32
 #: Words of training text for each training window.
 STRETCH = 512
+#: Stands after the end of a text in its last window, where nothing is predicted.
+PADDING = -1
 ROUNDS = 3
 #: Words that a task gathers before it scores them together, in order of length.
 GATHERED = 4_000_000
@@ -123,19 +125,21 @@ def predictions(weights: dict[str, np.ndarray], states: np.ndarray, target: np.n
 
 
 def train(weights: dict[str, np.ndarray], windows: np.ndarray, rate: float = 0.1, batch: int = 256) -> dict[str, np.ndarray]:
-    """AdaGrad over ``windows`` (rows of model ids), each from an empty state."""
+    """AdaGrad over ``windows`` (rows of model ids, with padding at the end), each from an empty state."""
     weights = {k: v.copy() for k, v in weights.items()}
     seen = {k: np.full_like(v, 1e-2) for k, v in weights.items()}
     windows = windows[np.random.default_rng(0).permutation(len(windows))]
     for first in range(0, len(windows), batch):
         ids = windows[first : first + batch].T.astype(np.int64)
         n = ids.shape[1]
+        live = np.flatnonzero(ids[1:].ravel() != PADDING)
+        ids[ids == PADDING] = GROUPS * MEMBERS + ENDINGS
         states, kept = [np.zeros((n, HIDDEN), np.float32)], []
         for t in range(len(ids) - 1):
             state, *rest = step(weights, ids[t], states[-1])
             states.append(state)
             kept.append(rest)
-        flat, target = np.concatenate(states[1:]), ids[1:].ravel()
+        flat, target = np.concatenate(states[1:])[live], ids[1:].ravel()[live]
         group, classes, learnt, inner, bounds = predictions(weights, flat, target)
         scale = np.float32(1 / n)
         slope = np.exp(classes) * scale
@@ -150,7 +154,10 @@ def train(weights: dict[str, np.ndarray], windows: np.ndarray, rate: float = 0.1
             rows = slice(bounds[g], bounds[g + 1])
             back[learnt[rows]] += slope[rows] @ weights["words"][g, :, :-1]
             grads["words"][g, :, :-1], grads["words"][g, :, -1] = slope[rows].T @ near[rows], slope[rows].sum(axis=0)
-        back = back.reshape(len(ids) - 1, n, HIDDEN)
+        # Padding adds nothing to the loss, so no slope comes back from it.
+        whole = np.zeros(((len(ids) - 1) * n, HIDDEN), np.float32)
+        whole[live] = back
+        back = whole.reshape(len(ids) - 1, n, HIDDEN)
         later, read = np.zeros((n, HIDDEN), np.float32), np.zeros((len(ids) - 1, n, 3 * HIDDEN), np.float32)
         for t in range(len(ids) - 2, -1, -1):
             keep, reset, fresh, moved = kept[t]
@@ -226,7 +233,10 @@ def learn_vocabulary(counts: DataFrame) -> Vocabulary:
 
 
 def training_windows(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """A window of model ids from every ``STRETCH`` words of text, at a hashed place in it."""
+    """A window of model ids from every ``STRETCH`` words of text, at a hashed place in it.
+
+    A window begins with the word before it, the first of a text with the mark of its start.
+    """
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         rows = []
@@ -239,9 +249,8 @@ def training_windows(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             room = np.maximum(np.minimum(of[owner + 1] - start, STRETCH) - WINDOW, 0)
             start += (mix(word[start]) % (room + 1).astype(np.uint64)).astype(np.int64)
             at = start[:, None] + np.arange(-1, WINDOW)
-            # What stands before a text, and after its end, is the mark of a document's start.
-            inside = (at >= of[owner][:, None]) & (at < of[owner + 1][:, None])
-            rows.append(np.where(inside, ids[np.clip(at, 0, len(ids) - 1)], GROUPS * MEMBERS + ENDINGS)[inside[:, -1]])
+            found = np.where(at < of[owner + 1][:, None], ids[np.clip(at, 0, len(ids) - 1)], PADDING)
+            rows.append(np.where(at < of[owner][:, None], GROUPS * MEMBERS + ENDINGS, found))
         rows = np.concatenate(rows)
         return pa.RecordBatch.from_arrays([list_column(rows.ravel().astype(np.int32), np.arange(len(rows) + 1) * (WINDOW + 1), pa.int32())], ["ids"])
 

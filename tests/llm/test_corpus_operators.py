@@ -294,6 +294,18 @@ def test_language_model_scores(spark, odd):
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
+def test_language_model_learns_from_short_texts(spark):
+    rng = random.Random(13)
+    # Each word has one that follows it, so the order tells far more than the counts.
+    texts = [" ".join(f"w{(first + i) % 40}" for i in range(rng.randrange(5, 21))) for first in (rng.randrange(40) for _ in range(4000))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    counts = language_model.count_words(docs).cache()
+    vocabulary = language_model.learn_vocabulary(counts)
+    weights = language_model.learn_model(language_model.training_windows(docs, vocabulary), vocabulary)
+    total = language_model.score_documents(docs, counts, vocabulary, weights).agg(F.sum("score").alias("own"), F.sum("base_score").alias("base")).first()
+    assert total.own > 0.8 * total.base
+
+
 def test_next_word_probabilities_sum_to_one():
     held = np.arange(2048)
     vocabulary = language_model.Vocabulary(held, held[::-1] + 1, held, np.full(32, 9.0), 1, 1)
