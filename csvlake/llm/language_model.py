@@ -7,8 +7,8 @@ the whole corpus, so every text has a probability. The state is carried from win
 window through a document's end.
 
 Counts come from one pass over all training documents. The network is trained by truncated
-backpropagation on a window from every stretch of training text: each task trains on its
-own windows, and the weights are averaged after each round.
+backpropagation on consecutive windows of all training text: each task trains on its own
+windows, and the weights are averaged after each round.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from csvlake.llm.frames import map_batches, stored
 from csvlake.llm.toxicity import held_out
-from csvlake.llm.words import LOWER, RangeHash, Texts, find_words, list_column, mix, text_slices
+from csvlake.llm.words import LOWER, RangeHash, Texts, find_words, list_column, text_slices
 from csvlake.sources.tables import load_table
 
 GROUPS, MEMBERS = 64, 32
@@ -32,8 +32,6 @@ HIDDEN = 24
 #: Words whose counts every task holds (24 bytes each); counts of the others are joined.
 HELD = 1 << 17
 WINDOW = 32
-#: Words of training text for each training window.
-STRETCH = 512
 #: Stands after the end of a text in its last window, where nothing is predicted.
 PADDING = -1
 ROUNDS = 3
@@ -233,7 +231,7 @@ def learn_vocabulary(counts: DataFrame) -> Vocabulary:
 
 
 def training_windows(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """A window of model ids from every ``STRETCH`` words of text, at a hashed place in it.
+    """Consecutive windows of model ids, so that each word and each end is predicted once.
 
     A window begins with the word before it, the first of a text with the mark of its start.
     """
@@ -243,11 +241,9 @@ def training_windows(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         for texts in text_slices(batch.column(0)):
             word, ending, of = tokens(texts)
             ids, _ = vocabulary.look_up(word, ending)
-            n = -(-np.diff(of) // STRETCH)
+            n = -(-np.diff(of) // WINDOW)
             owner = np.repeat(np.arange(len(texts)), n)
-            start = of[owner] + (np.arange(len(owner)) - np.repeat(np.cumsum(n) - n, n)) * STRETCH
-            room = np.maximum(np.minimum(of[owner + 1] - start, STRETCH) - WINDOW, 0)
-            start += (mix(word[start]) % (room + 1).astype(np.uint64)).astype(np.int64)
+            start = of[owner] + (np.arange(len(owner)) - np.repeat(np.cumsum(n) - n, n)) * WINDOW
             at = start[:, None] + np.arange(-1, WINDOW)
             found = np.where(at < of[owner + 1][:, None], ids[np.clip(at, 0, len(ids) - 1)], PADDING)
             rows.append(np.where(at < of[owner][:, None], GROUPS * MEMBERS + ENDINGS, found))

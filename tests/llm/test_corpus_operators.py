@@ -306,6 +306,15 @@ def test_language_model_learns_from_short_texts(spark):
     assert total.own > 0.8 * total.base
 
 
+def test_training_windows_cover_all_text(spark):
+    texts = [None, "", "one", " ".join(f"w{i}" for i in range(31)), " ".join(f"w{i}" for i in range(1000))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    vocabulary = language_model.learn_vocabulary(language_model.count_words(docs))
+    ids = [i for r in language_model.training_windows(docs, vocabulary).collect() for i in r.ids[1:] if i != language_model.PADDING]
+    expected = Counter(w for t in texts for w in [*(t or "").split(), "end"])
+    assert sorted(Counter(ids).values()) == sorted(expected.values())
+
+
 def test_next_word_probabilities_sum_to_one():
     held = np.arange(2048)
     vocabulary = language_model.Vocabulary(held, held[::-1] + 1, held, np.full(32, 9.0), 1, 1)
