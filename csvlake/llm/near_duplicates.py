@@ -11,6 +11,8 @@ Registers are banded, texts that share a band are compared, and a pair counts if
 multiset overlap reaches the threshold. Classes are the connected components of these links,
 so texts that are linked already need no comparison: each band starts with the text that has
 most in common with others, and goes on with further texts until all that are left are linked.
+In large bands, shingles that no other text has bound what a text can have in common with
+others. Texts that merely share a passage can't reach the threshold, and leave uncompared.
 Texts equal but for case and punctuation are one node from the start, so thousands of copies
 make one comparison.
 """
@@ -28,6 +30,8 @@ from csvlake.sources.tables import load_table
 
 SHINGLE = 5
 BANDS, ROWS = 24, 5
+#: Bands with more texts than this are thinned out by their texts' own shingles.
+LARGE = 32
 #: Size (log2 of its bits, 4 MB) of the bitmap that tells tasks which texts may be compared.
 MARK_BITS = 25
 _U = np.uint64
@@ -81,7 +85,7 @@ def bag_signatures(doc: np.ndarray, item: np.ndarray, weight: np.ndarray, n_docs
     return registers.reshape(n_docs, size)
 
 
-def _bands(texts: Texts, bands: int, rows: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _bands(texts: Texts, bands: int, rows: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     words, hashes = word_hashes(texts)
     items, of = shingles(words, hashes, SHINGLE)
     n = len(texts)
@@ -97,23 +101,26 @@ def _bands(texts: Texts, bands: int, rows: int) -> tuple[np.ndarray, np.ndarray,
         signature = bag_signatures(doc, item, weight, int(full.sum()), bands * rows).reshape(-1, bands, rows)
         factors = mix(np.arange(1, rows + 1)) | _U(1)
         keys[full] = mix((mix(signature) * factors).sum(axis=2, dtype=_U) + np.arange(bands, dtype=_U)).view(np.int64)
-    return full, node, keys
+    return full, node, keys, np.diff(of)
 
 
 def signatures(docs: DataFrame, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
-    """``(doc_id, text_key, node, bands)`` for each row; node is null for a text without words."""
+    """``(doc_id, text_key, node, size, bands)`` for each row; node is null for a text without words.
+
+    ``size`` counts the text's shingles.
+    """
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         parts = [_bands(t, bands, rows) for t in text_slices(batch.column(1))]
-        full, node, keys = (np.concatenate(x) for x in zip(*parts, strict=True))
+        full, node, keys, size = (np.concatenate(x) for x in zip(*parts, strict=True))
         of = np.concatenate([[0], np.cumsum(full * bands)]).astype(np.int32)
         lists = pa.ListArray.from_arrays(pa.array(of), pa.array(keys[full].ravel()))
         return pa.RecordBatch.from_arrays(
-            [batch.column(0), batch.column(2), pa.array(node, mask=~full), lists], ["doc_id", "text_key", "node", "bands"]
+            [batch.column(0), batch.column(2), pa.array(node, mask=~full), pa.array(size), lists], ["doc_id", "text_key", "node", "size", "bands"]
         )
 
     rows_in = docs.select(F.col("doc_id").cast("long"), "text", text_key())
-    return map_batches(rows_in, work, "doc_id long, text_key long, node long, bands array<long>")
+    return map_batches(rows_in, work, "doc_id long, text_key long, node long, size long, bands array<long>")
 
 
 def text_key() -> Column:
@@ -192,22 +199,52 @@ def _similar(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
 
 
 def _shared_bands(nodes: DataFrame) -> DataFrame:
-    """``(band, node, weight)`` of bands with several of ``nodes(node, bands)``.
+    """``(band, node, size, weight)`` of bands with several of ``nodes(node, size, bands)``.
 
     The weight of a node counts the nodes in all its bands. The original of many edited copies
     shares more bands with them than they do with each other, so it has the greatest.
     """
-    banded = nodes.select("node", F.explode("bands").alias("band"))
-    sizes = banded.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    banded = nodes.select("node", "size", F.explode("bands").alias("band"))
+    sizes = banded.groupBy("band").agg(F.count("*").alias("together")).where("together > 1")
     shared = stored(banded.join(sizes, "band"), "shared")
-    return shared.select("band", "node").join(shared.groupBy("node").agg(F.sum("size").alias("weight")), "node")
+    return shared.select("band", "node", "size").join(shared.groupBy("node").agg(F.sum("together").alias("weight")), "node")
+
 
+def _may_reach(threshold: float, common: Column, size: Column, other_size: Column) -> Column:
+    """Whether texts of these sizes with at most ``common`` shingles in common can reach the threshold."""
+    return common * (1 + threshold) >= threshold * (size + other_size) - 1e-6
 
-def _open_bands(members: DataFrame) -> DataFrame:
-    """The ``members(band, node, weight, part)`` of bands with several parts, and each band's largest part."""
-    parts = members.groupBy("band", "part").agg(F.count("*").alias("n"), F.max("weight").alias("weight"))
+
+def _open_bands(members: DataFrame, threshold: float) -> DataFrame:
+    """The ``members`` of bands with several parts, and each band's largest part.
+
+    Members that can't reach the threshold even with the smallest text of their band are left out.
+    """
+    parts = members.groupBy("band", "part").agg(F.count("*").alias("n"), F.max("weight").alias("weight"), F.min("size").alias("least"))
     largest = F.max_by("part", F.struct("n", -F.col("weight"), "part")).alias("largest")
-    return members.join(parts.groupBy("band").agg(largest, F.count("*").alias("parts")).where("parts > 1").drop("parts"), "band")
+    bands = parts.groupBy("band").agg(largest, F.min("least").alias("least"), F.count("*").alias("parts")).where("parts > 1")
+    return members.join(bands.drop("parts"), "band").where(_may_reach(threshold, F.col("common"), F.col("size"), F.col("least"))).drop("least")
+
+
+def _with_bounds(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """``members`` with ``common`` lowered to the shingles that a text shares with any other in large bands."""
+    large = members.groupBy("band").agg(F.count("*").alias("n")).where(F.col("n") > LARGE).select("band", F.lit(True).alias("large"))
+    marked = stored(members.join(large, "band", "left"), "marked")
+    nodes = marked.where("large").select("node").distinct()
+
+    def work(batch: pa.RecordBatch) -> pa.RecordBatch:
+        rows = []
+        for part in text_slices(batch.column(1)):
+            items, of = shingles(*word_hashes(part), SHINGLE)
+            doc, item, count = weighted(np.repeat(np.arange(len(part)), np.diff(of)), items)
+            rows.append((np.asarray(batch.column(0))[part.first + doc], item.view(np.int64), count))
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*rows, strict=True)], ["node", "item", "times"])
+
+    items = map_batches(texts.join(nodes, "node", "left_semi"), work, "node long, item long, times long")
+    each = items.groupBy("item").agg(F.count("*").alias("texts"), F.min("node").alias("node"), F.sum("times").alias("times"))
+    own = stored(each.where("texts = 1").groupBy("node").agg(F.sum("times").alias("own")), "own-shingles")
+    common = F.when(F.col("large"), F.col("size") - F.coalesce("own", F.lit(0))).otherwise(F.col("size"))
+    return marked.join(own, "node", "left").withColumn("common", common).drop("large", "own")
 
 
 def _linked(shared: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
@@ -218,24 +255,26 @@ def _linked(shared: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     part, so only those take a turn. Their number grows from pass to pass, which keeps the
     passes few in a large band of unlike texts.
     """
-    members, turns = shared.withColumn("part", F.col("node")), 1
+    members, turns = shared.withColumns({"common": F.col("size"), "part": F.col("node")}), 1
     compared, links, found = None, None, None
-    while not (members := stored(_open_bands(members), "members")).isEmpty():
+    while not (members := stored(_open_bands(members, threshold), "members")).isEmpty():
+        if turns == 8:
+            members = stored(_open_bands(_with_bounds(members.drop("largest"), texts), threshold), "members")
         block = F.pmod(F.xxhash64("node", F.lit(turns)), F.lit(turns)).alias("block")
-        first = F.max_by(F.struct("node", "part"), F.struct("weight", "node")).alias("first")
-        firsts = members.where("part <> largest").groupBy("band", block).agg(first)
-        firsts = stored(firsts.select("band", F.col("first.node").alias("first"), F.col("first.part").alias("first_part")), "firsts")
-        pairs = members.join(firsts, "band").where("part <> first_part")
-        pairs = pairs.select(F.least("node", "first").alias("a"), F.greatest("node", "first").alias("b")).distinct()
+        first = F.max_by(F.struct("node", "part", "size", "common"), F.struct("weight", "node")).alias("first")
+        firsts = stored(members.where("part <> largest").groupBy("band", block).agg(first).select("band", "first"), "firsts")
+        able = _may_reach(threshold, F.least("common", "first.common"), F.col("size"), F.col("first.size"))
+        pairs = members.join(firsts, "band").where((F.col("part") != F.col("first.part")) & able)
+        pairs = pairs.select(F.least("node", "first.node").alias("a"), F.greatest("node", "first.node").alias("b")).distinct()
         pairs = stored(pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti"), "pairs")
         compared = pairs if compared is None else compared.union(pairs)
         similar = stored(_similar(pairs, texts, threshold), "similar")
         if found is None or not similar.isEmpty():
             links = similar if links is None else links.union(similar)
             found = components(links)
-        members = members.join(firsts.select("band", F.col("first").alias("node")), ["band", "node"], "left_anti")
-        members = members.select("band", "node", "weight").join(found, "node", "left")
-        members = members.select("band", "node", "weight", F.coalesce("component", "node").alias("part"))
+        members = members.join(firsts.select("band", F.col("first.node").alias("node")), ["band", "node"], "left_anti")
+        members = members.drop("part", "largest").join(found, "node", "left")
+        members = members.withColumn("part", F.coalesce("component", "node")).drop("component")
         turns *= 8
     return found if found is not None else components(shared.select(F.col("node").alias("a"), F.col("node").alias("b")))
 
@@ -250,7 +289,7 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, bands: int =
     the same class. Other columns are not read.
     """
     signed = stored(signatures(docs, bands, rows), "signatures")
-    nodes = signed.where("node is not null").select("node", "bands").dropDuplicates(["node"])
+    nodes = signed.where("node is not null").select("node", "size", "bands").dropDuplicates(["node"])
     shared = stored(_shared_bands(nodes), "bands")
     texts = stored(_node_texts(docs, stored(shared.select("node").distinct(), "wanted")), "texts")
     found = _linked(shared, texts, threshold)
