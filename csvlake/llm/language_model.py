@@ -7,14 +7,16 @@ the whole corpus, so every text has a probability. The state is carried from win
 window through a document's end.
 
 Counts come from one pass over all training documents. The network is trained by truncated
-backpropagation on consecutive windows of all training text: each task trains on its own
-windows, and the weights are averaged after each round.
+backpropagation on consecutive windows of all training text, each of which is used once: a
+round takes every third window, each task trains on its own, and the weights are averaged
+after each round.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +37,8 @@ WINDOW = 32
 #: Stands after the end of a text in its last window, where nothing is predicted.
 PADDING = -1
 ROUNDS = 3
+#: Windows that a task gathers before it trains on them.
+TRAINED = 50_000
 #: Words that a task gathers before it scores them together, in order of length.
 GATHERED = 4_000_000
 END = np.int64(-7046029254386353131)
@@ -80,7 +84,7 @@ def start_weights(vocabulary: Vocabulary) -> dict[str, np.ndarray]:
     out = {k: rng.normal(0, 0.1, shape).astype(np.float32) for k, shape in _SHAPES.items()}
     counts = np.full(GROUPS * MEMBERS, 1e-3)
     known = vocabulary.ids >= 0
-    counts[vocabulary.ids[known]] = vocabulary.counts[known]
+    counts[vocabulary.ids[known]] = np.maximum(vocabulary.counts[known], 1e-3)
     counts = counts.reshape(GROUPS, MEMBERS)
     out["words"][..., -1] = np.log(counts)
     out["classes"][-1] = np.log(np.concatenate([counts.sum(axis=1), vocabulary.ending_mass]))
@@ -122,7 +126,7 @@ def predictions(weights: dict[str, np.ndarray], states: np.ndarray, target: np.n
     return group, classes, learnt, _log_softmax(inner) if len(inner) else inner, bounds
 
 
-def train(weights: dict[str, np.ndarray], windows: np.ndarray, rate: float = 0.1, batch: int = 256) -> dict[str, np.ndarray]:
+def train(weights: dict[str, np.ndarray], windows: np.ndarray, rate: float = 0.1, batch: int = 128) -> dict[str, np.ndarray]:
     """AdaGrad over ``windows`` (rows of model ids, with padding at the end), each from an empty state."""
     weights = {k: v.copy() for k, v in weights.items()}
     seen = {k: np.full_like(v, 1e-2) for k, v in weights.items()}
@@ -222,6 +226,8 @@ def learn_vocabulary(counts: DataFrame) -> Vocabulary:
     by_ending = {r.ending: (r.n, r.words) for r in counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect()}
     top = counts.orderBy(F.desc("n"), "word").limit(HELD).toArrow()
     word, ending, n = (np.asarray(top[c]).astype(np.int64) for c in ("word", "ending", "n"))
+    if not len(word):
+        word, ending, n = np.array([END]), np.zeros(1, np.int64), np.zeros(1, np.int64)
     ids = np.where(np.arange(len(word)) < GROUPS * MEMBERS, np.arange(len(word)), -1)
     mass = np.array([by_ending.get(e, (0, 0)) for e in range(ENDINGS)], float) @ [1, 0.5] + 0.5
     mass -= np.bincount(ending[ids >= 0], n[ids >= 0] + 0.5, ENDINGS)
@@ -254,16 +260,24 @@ def training_windows(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def learn_model(windows: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS) -> dict[str, np.ndarray]:
-    """Train in all tasks at once and average their weights, by windows, after each round."""
+    """Train in all tasks at once and average their weights, by windows, after each round.
+
+    Each round has its own share of the windows.
+    """
     weights = start_weights(vocabulary)
     for turn in range(rounds):
         shared = windows.sparkSession.sparkContext.broadcast(weights)
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared, turn=turn) -> Iterator[pa.RecordBatch]:
-            own, n = shared.value, 0
-            parts = [np.asarray(b.column(0).flatten()).astype(np.int16).reshape(-1, WINDOW + 1) for b in batches]
-            for rows in np.array_split(np.concatenate(parts), max(1, sum(map(len, parts)) // 50_000)) if parts else []:
-                own, n = train(own, rows, 0.1 / (turn + 1)), n + len(rows)
+            own, n, parts, begun = shared.value, 0, [], 0
+            for batch in chain(batches, [None]):
+                if batch is not None:
+                    rows = np.asarray(batch.column(0).flatten()).astype(np.int16).reshape(-1, WINDOW + 1)
+                    parts.append(rows[(turn - begun) % rounds :: rounds])
+                    begun += len(rows)
+                if parts and (batch is None or sum(map(len, parts)) >= TRAINED):
+                    rows, parts = np.concatenate(parts), []
+                    own, n = train(own, rows, 0.2 / (1 + turn / 2)), n + len(rows)
             if n:
                 flat = np.concatenate([own[k].ravel() for k in _SHAPES]).astype(np.float64) * n
                 yield pa.RecordBatch.from_arrays([pa.array([n]), pa.array([flat])], ["n", "weights"])
@@ -271,7 +285,7 @@ def learn_model(windows: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS
         trained = windows.mapInArrow(run, "n long, weights array<double>").select("n", F.posexplode("weights").alias("at", "w"))
         mean = trained.groupBy("at").agg((F.sum("w") / F.sum("n")).alias("w")).toArrow().sort_by("at")
         if not mean.num_rows:
-            return weights
+            continue
         flat, done = np.asarray(mean["w"]).astype(np.float32), 0
         for k, shape in _SHAPES.items():
             weights[k] = flat[done : done + int(np.prod(shape))].reshape(shape)
@@ -354,6 +368,6 @@ def document_likelihoods(spark: SparkSession, base_dir: str) -> DataFrame:
     learnt = docs.where(~held_out(5, 1))
     counts = stored(count_words(learnt), "word-counts")
     vocabulary = learn_vocabulary(counts)
-    weights = learn_model(stored(training_windows(learnt, vocabulary), "windows"), vocabulary) if vocabulary.total else start_weights(vocabulary)
+    weights = learn_model(stored(training_windows(learnt, vocabulary), "windows"), vocabulary)
     scored = score_documents(docs, counts, vocabulary, weights)
     return scored.select("doc_id", held_out(5, 1).alias("held_out"), "n_tokens", "n_known", F.lit(vocabulary.total).alias("train_tokens"), "base_score", "score")

@@ -120,6 +120,16 @@ def test_near_duplicates_among_texts_with_a_passage_in_common(spark):
     assert found == {i: i - i % 2 for i in range(len(texts))}
 
 
+def test_texts_that_only_share_a_passage_are_not_compared(spark):
+    rng = random.Random(14)
+    passage = sentence(rng, 60, 9999)
+    texts = [f"{passage} {sentence(rng, 60, 99999)}" for _ in range(300)]
+    texts += [t + " end" for t in texts[:20]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs, bands=200, rows=2).collect()}
+    assert found == {i: i % 300 for i in range(len(texts))}
+
+
 def test_edited_copies_of_one_text_are_one_class(spark):
     rng = random.Random(12)
     original = sentence(rng, 300, 9999).split()
@@ -306,6 +316,15 @@ def test_language_model_learns_from_short_texts(spark):
     assert total.own > 0.8 * total.base
 
 
+def test_language_model_without_text_to_learn_from(spark, odd):
+    counts = language_model.count_words(odd.limit(0)).cache()
+    vocabulary = language_model.learn_vocabulary(counts)
+    weights = language_model.learn_model(language_model.training_windows(odd.limit(0), vocabulary), vocabulary)
+    rows = language_model.score_documents(odd, counts, vocabulary, weights).collect()
+    assert len(rows) == odd.count()
+    assert all(r.n_known == 0 and r.base_score == 0 and -1e6 < r.score < 0 for r in rows)
+
+
 def test_training_windows_cover_all_text(spark):
     texts = [None, "", "one", " ".join(f"w{i}" for i in range(31)), " ".join(f"w{i}" for i in range(1000))]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
