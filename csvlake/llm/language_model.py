@@ -126,7 +126,7 @@ def predictions(weights: dict[str, np.ndarray], states: np.ndarray, target: np.n
     return group, classes, learnt, _log_softmax(inner) if len(inner) else inner, bounds
 
 
-def train(weights: dict[str, np.ndarray], windows: np.ndarray, rate: float = 0.1, batch: int = 128) -> dict[str, np.ndarray]:
+def train(weights: dict[str, np.ndarray], windows: np.ndarray, rate: float = 0.1, batch: int = 256) -> dict[str, np.ndarray]:
     """AdaGrad over ``windows`` (rows of model ids, with padding at the end), each from an empty state."""
     weights = {k: v.copy() for k, v in weights.items()}
     seen = {k: np.full_like(v, 1e-2) for k, v in weights.items()}
@@ -183,7 +183,7 @@ def train(weights: dict[str, np.ndarray], windows: np.ndarray, rate: float = 0.1
     return weights
 
 
-def document_scores(weights: dict[str, np.ndarray], ids: np.ndarray, of: np.ndarray, together: int = 256) -> np.ndarray:
+def document_scores(weights: dict[str, np.ndarray], ids: np.ndarray, of: np.ndarray, together: int = 512) -> np.ndarray:
     """Natural log-probability of each document's class and learnt-word choices.
 
     Documents of similar length run side by side, window after window with carried state.
@@ -277,7 +277,7 @@ def learn_model(windows: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS
                     begun += len(rows)
                 if parts and (batch is None or sum(map(len, parts)) >= TRAINED):
                     rows, parts = np.concatenate(parts), []
-                    own, n = train(own, rows, 0.2 / (1 + turn / 2)), n + len(rows)
+                    own, n = train(own, rows, 0.3 / (1 + turn / 2)), n + len(rows)
             if n:
                 flat = np.concatenate([own[k].ravel() for k in _SHAPES]).astype(np.float64) * n
                 yield pa.RecordBatch.from_arrays([pa.array([n]), pa.array([flat])], ["n", "weights"])
