@@ -26,6 +26,14 @@ _DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 SCHEMA_JSON = "array<struct<name:string,type:string>>"
 
 
+def _table_name(segments: Column) -> Column:
+    return F.try_element_at(segments, F.lit(2))
+
+
+def _part_segments(segments: Column) -> Column:
+    return F.filter(F.slice(segments, 3, F.greatest(F.size(segments) - 3, F.lit(0))), lambda s: s.contains("="))
+
+
 def entries(lake_files: DataFrame) -> DataFrame:
     """Distinct listing entries with table name, segments and a data-file flag."""
     # Rows equal in file_id are whole copies, so a keys-only distinct collapses them.
@@ -34,12 +42,9 @@ def entries(lake_files: DataFrame) -> DataFrame:
     hidden = F.exists(segs, lambda s: s.startswith("_") | s.startswith("."))
     return e.select(
         "*",
-        F.try_element_at(segs, F.lit(2)).alias("table_name"),
+        _table_name(segs).alias("table_name"),
         (F.col("schema_json").isNotNull() & ~hidden).alias("is_data"),
-        F.filter(
-            F.slice(segs, 3, F.greatest(F.size(segs) - 3, F.lit(0))),
-            lambda s: s.contains("="),
-        ).alias("_part_segs"),
+        _part_segments(segs).alias("_part_segs"),
     )
 
 
@@ -50,18 +55,26 @@ def _decode(raw: Column) -> Column:
     return F.when(value != DEFAULT_PARTITION, value)
 
 
-def data_files(lake_files: DataFrame) -> DataFrame:
-    """Data files with their partition segments parsed: ``parts`` is an ordered
-    ``array<struct<key, value>>`` with lower-case keys and decoded values."""
-    e = entries(lake_files).filter("is_data")
-    parts = F.transform(
-        F.col("_part_segs"),
+def _parts(segments: Column) -> Column:
+    return F.transform(
+        segments,
         lambda s: F.struct(
             F.lower(F.substring_index(s, "=", 1)).alias("key"),
             _decode(F.regexp_extract(s, r"^[^=]*=(.*)$", 1)).alias("value"),
         ),
     )
-    return e.withColumn("parts", parts).drop("_part_segs")
+
+
+def data_files(lake_files: DataFrame) -> DataFrame:
+    """Data files with their partition segments parsed: ``parts`` is an ordered
+    ``array<struct<key, value>>`` with lower-case keys and decoded values."""
+    e = entries(lake_files).filter("is_data")
+    return e.withColumn("parts", _parts(F.col("_part_segs"))).drop("_part_segs")
+
+
+def with_table_and_parts(files: DataFrame) -> DataFrame:
+    """``files(path, ...)`` with their ``table_name`` and ``parts``, as in :func:`data_files`."""
+    return files.withColumns({"table_name": _table_name(F.split("path", "/")), "parts": _parts(_part_segments(F.split("path", "/")))})
 
 
 def partition_types(files: DataFrame) -> DataFrame:
@@ -225,6 +238,15 @@ def crawl_schema(lake_files: DataFrame) -> DataFrame:
     return data.join(parts, ["table_name", "column_name"], "left_anti").unionByName(parts)
 
 
+def widened(types: Column) -> Column:
+    """The type that holds values of all ``types``: numbers widen to ``double``, other mixes to text."""
+    return (
+        F.when(F.size(types) == 1, types[0])
+        .when(F.forall(types, lambda t: t.isin("bigint", "double")), F.lit("double"))
+        .otherwise(F.lit("string"))
+    )
+
+
 def table_columns(lake_files: DataFrame) -> DataFrame:
     """Per table and column a type that holds the values of all its files, and the formats.
 
@@ -236,10 +258,7 @@ def table_columns(lake_files: DataFrame) -> DataFrame:
     data = data_columns(files).groupBy("table_name", "column_name").agg(types.alias("types")).select(
         "table_name",
         "column_name",
-        F.when(F.size("types") == 1, F.col("types")[0])
-        .when(F.forall("types", lambda t: t.isin("bigint", "double")), F.lit("double"))
-        .otherwise(F.lit("string"))
-        .alias("data_type"),
+        widened(F.col("types")).alias("data_type"),
         F.lit(False).alias("is_partition"),
     )
     keys = partition_types(files).select(
