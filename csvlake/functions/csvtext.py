@@ -31,17 +31,39 @@ def decode_body(body: bytes) -> tuple[str, bool]:
     return text, bad
 
 
-def _quoted_line(text: str, pos: int, n: int) -> tuple[list[str], int]:
+def ends_inside_quotes(line: bytes, inside: bool) -> bool:
+    """Whether a quoted value is open after ``line``, given whether one is open before it."""
+    if b'"' not in line:
+        return inside
+    pos = 0
+    while True:
+        if not inside and line[pos : pos + 1] == b'"':
+            inside, pos = True, pos + 1
+        if inside:
+            pos = line.find(b'"', pos) + 1
+            if not pos:
+                return True
+            if line[pos : pos + 1] == b'"':
+                pos += 1
+                continue
+            inside = False
+        pos = line.find(b",", pos) + 1
+        if not pos:
+            return False
+
+
+def _quoted_line(text: str, pos: int, n: int, empty: str | None) -> tuple[list[str | None], int]:
     """Parse one record that contains a quote, starting at ``pos``.
 
     Returns the fields and the position after the record's terminator.
     """
     find = text.find
-    fields: list[str] = []
+    fields: list[str | None] = []
     p = pos
     while True:
         parts: list[str] = []
-        if p < n and text[p] == '"':
+        quoted = p < n and text[p] == '"'
+        if quoted:
             p += 1
             while True:
                 j = find('"', p)
@@ -62,7 +84,7 @@ def _quoted_line(text: str, pos: int, n: int) -> tuple[list[str], int]:
         if k < n and text[k] == "\n" and tail.endswith("\r"):
             tail = tail[:-1]
         parts.append(tail)
-        fields.append("".join(parts))
+        fields.append("".join(parts) or ("" if quoted else empty))
         if k >= n:
             return fields, n
         if text[k] == "\n":
@@ -70,13 +92,14 @@ def _quoted_line(text: str, pos: int, n: int) -> tuple[list[str], int]:
         p = k + 1  # a comma: the next field starts
 
 
-def split_records(text: str) -> tuple[list[list[str]], int]:
+def split_records(text: str, empty: str | None = "") -> tuple[list[list[str | None]], int]:
     """Split decoded text into records of fields.
 
     Returns ``(records, n_blank)`` where ``records`` keeps the header first and
-    ``n_blank`` counts skipped records with no characters.
+    ``n_blank`` counts skipped records with no characters. Fields that are empty and not
+    quoted become ``empty``.
     """
-    records: list[list[str]] = []
+    records: list[list[str | None]] = []
     n_blank = 0
     n = len(text)
     pos = 0
@@ -89,10 +112,11 @@ def split_records(text: str) -> tuple[list[list[str]], int]:
             if stop == pos:
                 n_blank += 1
             else:
-                records.append(text[pos:stop].split(","))
+                fields = text[pos:stop].split(",")
+                records.append(fields if empty == "" else [f or empty for f in fields])
             pos = end + 1
             continue
-        fields, pos = _quoted_line(text, pos, n)
+        fields, pos = _quoted_line(text, pos, n, empty)
         records.append(fields)
     return records, n_blank
 

@@ -7,10 +7,9 @@ B, b.1``), short records are padded with NULL, missing-value tokens become NULL
 and each column gets the type the inference rules give over *all* its values
 (no sampling), unless ``schema`` names its type.
 
-A value may hold line breaks inside quotes, so by default one task reads a whole
-file (as Spark's own multi-line CSV reader does). Files without such values can be
-read with ``multi_line=False``: Spark then splits a large file over many tasks.
-Gzip files work both ways, each in one task.
+Large files are read by many tasks, also where values hold line breaks inside quotes
+(see :mod:`csvlake.sources.csv_splits`). That takes a first pass over the files, which
+``multi_line=False`` saves for files known to have no such values. A gzip file takes one task.
 
 Each file is parsed once. The records are kept under the session's work folder,
 where the checks, the type inference and the returned table read them. Only a
@@ -19,7 +18,6 @@ header and the checks' results reach the driver.
 
 from __future__ import annotations
 
-import gzip
 from collections.abc import Iterable, Iterator, Mapping
 from itertools import islice
 
@@ -32,6 +30,7 @@ from csvlake.functions.missing import DEFAULT_NA, null_if_token
 from csvlake.functions.types import typed_value
 from csvlake.operators.columns import infer_schema, table_shape
 from csvlake.session import new_run_dir
+from csvlake.sources.csv_splits import read_records
 
 # A row is a file's ``header``, a ``record``, or an ``open`` line that ends inside quotes.
 _ROW_SCHEMA = "path string, kind string, fields array<string>"
@@ -52,17 +51,6 @@ def _in_batches(rows: Iterator[Row]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _rows_of_files(batches: Iterator[pa.RecordBatch]) -> Iterator[Row]:
-    for batch in batches:
-        for path, content in zip(*(c.to_pylist() for c in batch.columns)):
-            if content.startswith(b"\x1f\x8b"):
-                content = gzip.decompress(content)
-            records, _ = split_records(decode_body(content)[0])
-            yield path, "header", unique_names(records[0]) if records else []
-            for record in records[1:]:
-                yield path, "record", record
-
-
 def _rows_of_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[Row]:
     """Rows of file pieces, whose lines arrive in order; the piece at 0 has the header."""
     piece, headed = (None, None), True
@@ -79,22 +67,34 @@ def _rows_of_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[Row]:
                 elif headed:
                     yield path, "record", record
                 else:
-                    yield path, "header", unique_names(record)
+                    yield path, "header", record
                 headed = True
     if not headed:
         yield piece[0], "header", []
 
 
-def _parsed(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
-    if multi_line:
-        files = spark.read.format("binaryFile").load(path).select("path", "content")
-        return files.mapInArrow(lambda batches: _in_batches(_rows_of_files(batches)), _ROW_SCHEMA)
+def _parsed_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Rows ``(path, kind, fields)`` of files without line breaks inside quotes."""
     lines = spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path"), F.col("_metadata.file_block_start"), F.col("value").cast("binary")
     )
     return lines.mapInArrow(lambda batches: _in_batches(_rows_of_lines(batches)), _ROW_SCHEMA)
 
 
+def _parsed_pieces(spark: SparkSession, path: str, empty: str | None) -> DataFrame:
+    """Rows ``(path, kind, fields, line_no)``; a file without records has an empty header."""
+    stage = new_run_dir(spark, "csv_pieces")
+    records = read_records(spark, path, stage, empty)
+    files = spark.read.parquet(f"{stage}/pieces").select("path").distinct()
+    heads = files.join(records.groupBy("path").agg(F.min("line_no").alias("head")), "path", "left")
+    heads.write.parquet(f"{stage}/heads")
+    heads = spark.read.parquet(f"{stage}/heads")
+    kind = F.when(F.col("line_no") == F.col("head"), "header").otherwise("record").alias("kind")
+    rows = records.join(heads, "path").select("path", kind, "fields", "line_no")
+    none = F.array().cast("array<string>").alias("fields")
+    return rows.union(heads.where("head is null").select("path", F.lit("header"), none, F.lit(None).cast("long")))
+
+
 def _checked_header(rows: DataFrame, path: str) -> list[str]:
     """The column names that all files share; raises for files that can't be loaded."""
     header = F.when(F.col("kind") == "header", F.col("fields"))
@@ -120,7 +120,7 @@ def _checked_header(rows: DataFrame, path: str) -> list[str]:
     worst = long.groupBy("path").count().agg(F.min(F.struct("path", "count")).alias("file")).first()["file"]
     if worst is not None:
         raise CsvFileError(f"{worst['path']} has {worst['count']} record(s) longer than its header")
-    return list(c["first"])
+    return unique_names(c["first"])
 
 
 def read_csv(
@@ -131,28 +131,43 @@ def read_csv(
     infer: bool = True,
     tokens: Iterable[str] = DEFAULT_NA,
     multi_line: bool = True,
+    quoted_empty: bool = False,
+    line_numbers: str | None = None,
 ) -> DataFrame:
     """Load the CSV files at ``path`` (a file, folder or glob) as one table.
 
     With ``infer=False`` every column is returned as raw text (tokens kept).
     ``schema`` maps column names to ``bigint``, ``double``, ``boolean`` or
     ``string`` and overrides inference for those columns. ``multi_line=False``
-    splits large files over tasks, and raises if a value holds a line break.
+    reads the files once instead of twice, and raises if a value holds a line break.
+
+    With ``quoted_empty=True`` an empty field is null only where it has no quotes; leave ""
+    out of ``tokens`` to keep the quoted ones as empty text. ``line_numbers`` names a further
+    column for the line on which each record starts. Both need ``multi_line=True``.
     """
+    if not multi_line and (quoted_empty or line_numbers):
+        raise ValueError("quoted_empty and line_numbers need multi_line=True")
     tokens = list(tokens)
-    stage = new_run_dir(spark, "csv_records")
-    _parsed(spark, path, multi_line).write.parquet(stage)
-    rows = spark.read.schema(_ROW_SCHEMA).parquet(stage)
+    if multi_line:
+        rows = _parsed_pieces(spark, path, None if quoted_empty else "")
+    else:
+        stage = new_run_dir(spark, "csv_records")
+        _parsed_lines(spark, path).write.parquet(stage)
+        rows = spark.read.schema(_ROW_SCHEMA).parquet(stage)
     names = _checked_header(rows, path)
+    own = [F.col("line_no").alias(line_numbers)] if line_numbers else []
     raw = rows.where("kind = 'record'").select(
-        *[F.get(F.col("fields"), i).alias(name) for i, name in enumerate(names)]
+        *[F.get(F.col("fields"), i).alias(name) for i, name in enumerate(names)], *own
     )
     if not infer:
         return raw
-    clean = raw.select(*[null_if_token(F.col(f"`{n}`"), tokens).alias(n) for n in names])
-    types = {r["column_name"]: r["data_type"] for r in infer_schema(clean, names).collect()}
-    types.update(dict(schema or {}))
-    return clean.select(*[typed_value(F.col(f"`{n}`"), types[n]).alias(n) for n in names])
+    own = [F.col(f"`{line_numbers}`")] if line_numbers else []
+    clean = raw.select(*[null_if_token(F.col(f"`{n}`"), tokens).alias(n) for n in names], *own)
+    types = dict(schema or {})
+    unknown = [n for n in names if n not in types]
+    if unknown:
+        types |= {r["column_name"]: r["data_type"] for r in infer_schema(clean, unknown).collect()}
+    return clean.select(*[typed_value(F.col(f"`{n}`"), types[n]).alias(n) for n in names], *own)
 
 
 def csv_to_parquet(

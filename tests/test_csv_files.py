@@ -1,11 +1,14 @@
 import gzip
 import os
+import random
 from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from reference_parser import parse
 
-from csvlake.sources.csv_files import CsvFileError, _parsed, csv_to_parquet, read_csv
+from csvlake.sources.csv_files import CsvFileError, _parsed_lines, csv_to_parquet, read_csv
+from csvlake.sources.csv_splits import read_records
 
 
 def _write(tmp, name, data: bytes):
@@ -88,7 +91,7 @@ def test_large_files_are_split(spark, tmp):
     before = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
     try:
-        assert _parsed(spark, path, multi_line=False).rdd.getNumPartitions() > 8
+        assert _parsed_lines(spark, path).rdd.getNumPartitions() > 8
         split = read_csv(spark, path, multi_line=False)
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
@@ -98,6 +101,34 @@ def test_large_files_are_split(spark, tmp):
     assert len(rows) == 3001
 
 
+@pytest.mark.parametrize("size", [25, 10_000_000])
+def test_line_breaks_in_quotes_for_any_split_size(spark, tmp, size):
+    # Text made up for the test: quotes, commas and breaks in every place, and no last newline.
+    rng = random.Random(3)
+    pieces = ['"', '""', ",", "\n", "\r\n", "a", "é", ' "', '"x', '"\n\n"', "b,c", '","']
+    small = 'id,"te\nxt",n\n' + "".join(f'{i},"{rng.choice(["", "x", "l1\nl2", "q""\"\"\n,", "long " * 9])}",{i}\n' for i in range(12))
+    texts = [small, *("h1,h2\n" + "".join(rng.choice(pieces) for _ in range(60)) for _ in range(2))]
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(size))
+    try:
+        for i, text in enumerate(texts):
+            _write(tmp, f"any/{i}.csv", text.encode())
+        found = {}
+        for r in read_records(spark, f"{tmp}/any", f"{tmp}/stage").orderBy("path", "line_no").collect():
+            found.setdefault(int(r.path[-5]), []).append(r)
+        assert {i: [r.fields for r in rows] for i, rows in found.items()} == {i: parse(text)[0] for i, text in enumerate(texts)}
+        starts = [1, *(3 + sum(r.fields[1].count("\n") + 1 for r in found[0][1:k]) for k in range(1, len(found[0])))]
+        assert [r.line_no for r in found[0]] == starts
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_quoted_empty_values_and_line_numbers(spark, tmp):
+    path = _write(tmp, "q/a.csv", b'a,b\n"",\n,"x\n"\nNA,""\n')
+    rows = read_csv(spark, path, tokens=(), quoted_empty=True, line_numbers="line").orderBy("line").collect()
+    assert [tuple(r) for r in rows] == [("", None, 2), (None, "x\n", 3), ("NA", "", 5)]
+
+
 def test_checks_of_split_files(spark, tmp):
     for name, data, message in [
         ("long", b"a,b\n1,2,3\n1,2,3\n", "2 record\\(s\\) longer"),
