@@ -95,6 +95,35 @@ def typed_county_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return typed
 
 
+def current_county_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One current, typed row for each county code, from all its records.
+
+    A code is the record's ``fips`` without surrounding spaces and with its leading zeros.
+    The record with the latest report counts, then the one loaded last; values that don't fit
+    their type become NULL. Records without a usable code are written to a quarantine.
+    """
+    records = normalized_records(spark, base_dir)
+    bare = F.trim("fips")
+    coded = records.withColumn("code", F.when(F.char_length(bare) < 5, F.lpad(bare, 5, "0")).otherwise(bare))
+    usable = F.coalesce(F.col("code").rlike(r"^[0-9]{5}\z"), F.lit(False))
+    coded.where(~usable).drop("code").distinct().write.parquet(new_run_dir(spark, "county_code_quarantine"))
+    newest = F.struct("reported", "ingested_at", "record_id", "state", "county", *DECLARED_TYPES)
+    # Copies of a record share its id.
+    current = coded.where(usable).groupBy("code").agg(F.max(newest).alias("r"), F.count_distinct("record_id").alias("n_records"))
+    typed = {name: ops.typed_value(F.col(f"r.{name}"), data_type).alias(name) for name, data_type in DECLARED_TYPES.items()}
+    return current.select(
+        F.col("code").alias("fips"),
+        F.upper(F.trim("r.state")).alias("state"),
+        "r.county",
+        typed["population"],
+        typed["median_income"],
+        typed["area_sq_mi"],
+        typed["is_metro"],
+        "r.reported",
+        "n_records",
+    )
+
+
 def packed_county_records(spark: SparkSession, base_dir: str):
     """``(record_id, record)`` with the 24-byte ``record_id, line_no, area_sq_mi`` record."""
     src = normalized_records(spark, base_dir).select(
