@@ -11,8 +11,10 @@ Registers are banded, texts that share a band are compared, and a pair counts if
 multiset overlap reaches the threshold. Classes are the connected components of these links,
 so texts that are linked already need no comparison: each band starts with the text that has
 most in common with others, and goes on with further texts until all that are left are linked.
-In large bands, shingles that no other text has bound what a text can have in common with
-others. Texts that merely share a passage can't reach the threshold, and leave uncompared.
+Most pairs below the threshold are told without their texts. Each text has a sketch of 512
+bits, and two sketches differ in no more bits than the texts have shingles that only one of
+them has. In large bands, shingles that no other text has also bound what a text can have in
+common with others, so texts that merely share a passage leave uncompared.
 Texts equal but for case and punctuation are one node from the start, so thousands of copies
 make one comparison.
 """
@@ -34,6 +36,8 @@ BANDS, ROWS = 24, 5
 LARGE = 32
 #: Size (log2 of its bits, 4 MB) of the bitmap that tells tasks which texts may be compared.
 MARK_BITS = 25
+#: Integers of a text's sketch.
+SKETCH = 8
 _U = np.uint64
 
 
@@ -85,7 +89,16 @@ def bag_signatures(doc: np.ndarray, item: np.ndarray, weight: np.ndarray, n_docs
     return registers.reshape(n_docs, size)
 
 
-def _bands(texts: Texts, bands: int, rows: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _sketches(doc: np.ndarray, item: np.ndarray, weight: np.ndarray, n_docs: int) -> np.ndarray:
+    """A sketch of each text: every occurrence of a shingle turns one bit."""
+    of = np.repeat(np.arange(len(doc)), weight)
+    time = np.arange(len(of)) - np.repeat(np.cumsum(weight) - weight, weight)
+    bit = mix(item[of] + time.astype(_U) * _U(0xE7037ED1A0B428DB)) % _U(64 * SKETCH)
+    turns = np.bincount(doc[of] * 64 * SKETCH + bit.astype(np.int64), minlength=n_docs * 64 * SKETCH)
+    return np.packbits((turns & 1).astype(np.uint8)).view(np.int64).reshape(n_docs, SKETCH)
+
+
+def _bands(texts: Texts, bands: int, rows: int) -> tuple[np.ndarray, ...]:
     words, hashes = word_hashes(texts)
     items, of = shingles(words, hashes, SHINGLE)
     n = len(texts)
@@ -96,31 +109,34 @@ def _bands(texts: Texts, bands: int, rows: int) -> tuple[np.ndarray, np.ndarray,
     node = mix(sums[words.of[1:]] - sums[words.of[:-1]]).view(np.int64)
     rank = np.cumsum(full) - 1
     doc, item, weight = weighted(np.repeat(rank, np.diff(of)), items)
-    keys = np.zeros((n, bands), np.int64)
+    keys, sketches = np.zeros((n, bands), np.int64), np.zeros((n, SKETCH), np.int64)
     if full.any():
+        sketches[full] = _sketches(doc, item, weight, int(full.sum()))
         signature = bag_signatures(doc, item, weight, int(full.sum()), bands * rows).reshape(-1, bands, rows)
         factors = mix(np.arange(1, rows + 1)) | _U(1)
         keys[full] = mix((mix(signature) * factors).sum(axis=2, dtype=_U) + np.arange(bands, dtype=_U)).view(np.int64)
-    return full, node, keys, np.diff(of)
+    return full, node, keys, np.diff(of), sketches
 
 
 def signatures(docs: DataFrame, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
-    """``(doc_id, text_key, node, size, bands)`` for each row; node is null for a text without words.
+    """``(doc_id, text_key, node, size, sketch, bands)`` for each row; node is null for a text without words.
 
     ``size`` counts the text's shingles.
     """
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         parts = [_bands(t, bands, rows) for t in text_slices(batch.column(1))]
-        full, node, keys, size = (np.concatenate(x) for x in zip(*parts, strict=True))
+        full, node, keys, size, sketches = (np.concatenate(x) for x in zip(*parts, strict=True))
         of = np.concatenate([[0], np.cumsum(full * bands)]).astype(np.int32)
         lists = pa.ListArray.from_arrays(pa.array(of), pa.array(keys[full].ravel()))
+        sketch = pa.ListArray.from_arrays(pa.array(np.arange(len(full) + 1, dtype=np.int32) * SKETCH), pa.array(sketches.ravel()))
         return pa.RecordBatch.from_arrays(
-            [batch.column(0), batch.column(2), pa.array(node, mask=~full), pa.array(size), lists], ["doc_id", "text_key", "node", "size", "bands"]
+            [batch.column(0), batch.column(2), pa.array(node, mask=~full), pa.array(size), sketch, lists],
+            ["doc_id", "text_key", "node", "size", "sketch", "bands"],
         )
 
     rows_in = docs.select(F.col("doc_id").cast("long"), "text", text_key())
-    return map_batches(rows_in, work, "doc_id long, text_key long, node long, size long, bands array<long>")
+    return map_batches(rows_in, work, "doc_id long, text_key long, node long, size long, sketch array<long>, bands array<long>")
 
 
 def text_key() -> Column:
@@ -199,15 +215,15 @@ def _similar(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
 
 
 def _shared_bands(nodes: DataFrame) -> DataFrame:
-    """``(band, node, size, weight)`` of bands with several of ``nodes(node, size, bands)``.
+    """``(band, node, size, sketch, weight)`` of bands with several of ``nodes(node, size, sketch, bands)``.
 
     The weight of a node counts the nodes in all its bands. The original of many edited copies
     shares more bands with them than they do with each other, so it has the greatest.
     """
-    banded = nodes.select("node", "size", F.explode("bands").alias("band"))
+    banded = nodes.select("node", "size", "sketch", F.explode("bands").alias("band"))
     sizes = banded.groupBy("band").agg(F.count("*").alias("together")).where("together > 1")
     shared = stored(banded.join(sizes, "band"), "shared")
-    return shared.select("band", "node", "size").join(shared.groupBy("node").agg(F.sum("together").alias("weight")), "node")
+    return shared.select("band", "node", "size", "sketch").join(shared.groupBy("node").agg(F.sum("together").alias("weight")), "node")
 
 
 def _may_reach(threshold: float, common: Column, size: Column, other_size: Column) -> Column:
@@ -215,6 +231,12 @@ def _may_reach(threshold: float, common: Column, size: Column, other_size: Colum
     return common * (1 + threshold) >= threshold * (size + other_size) - 1e-6
 
 
+def _close(threshold: float, a: str, b: str) -> Column:
+    """Whether the sketches of ``a`` and ``b`` differ little enough for their texts to reach the threshold."""
+    differ = sum((F.bit_count(F.col(f"{a}sketch")[k].bitwiseXOR(F.col(f"{b}sketch")[k])) for k in range(SKETCH)), F.lit(0))
+    return differ * (1 + threshold) <= (1 - threshold) * (F.col(f"{a}size") + F.col(f"{b}size")) + 1e-6
+
+
 def _open_bands(members: DataFrame, threshold: float) -> DataFrame:
     """The ``members`` of bands with several parts, and each band's largest part.
 
@@ -258,12 +280,12 @@ def _linked(shared: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     members, turns = shared.withColumns({"common": F.col("size"), "part": F.col("node")}), 1
     compared, links, found = None, None, None
     while not (members := stored(_open_bands(members, threshold), "members")).isEmpty():
-        if turns == 8:
+        if turns == 64:
             members = stored(_open_bands(_with_bounds(members.drop("largest"), texts), threshold), "members")
         block = F.pmod(F.xxhash64("node", F.lit(turns)), F.lit(turns)).alias("block")
-        first = F.max_by(F.struct("node", "part", "size", "common"), F.struct("weight", "node")).alias("first")
+        first = F.max_by(F.struct("node", "part", "size", "common", "sketch"), F.struct("weight", "node")).alias("first")
         firsts = stored(members.where("part <> largest").groupBy("band", block).agg(first).select("band", "first"), "firsts")
-        able = _may_reach(threshold, F.least("common", "first.common"), F.col("size"), F.col("first.size"))
+        able = _may_reach(threshold, F.least("common", "first.common"), F.col("size"), F.col("first.size")) & _close(threshold, "", "first.")
         pairs = members.join(firsts, "band").where((F.col("part") != F.col("first.part")) & able)
         pairs = pairs.select(F.least("node", "first.node").alias("a"), F.greatest("node", "first.node").alias("b")).distinct()
         pairs = stored(pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti"), "pairs")
@@ -275,7 +297,7 @@ def _linked(shared: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
         members = members.join(firsts.select("band", F.col("first.node").alias("node")), ["band", "node"], "left_anti")
         members = members.drop("part", "largest").join(found, "node", "left")
         members = members.withColumn("part", F.coalesce("component", "node")).drop("component")
-        turns *= 8
+        turns *= 64
     return found if found is not None else components(shared.select(F.col("node").alias("a"), F.col("node").alias("b")))
 
 
@@ -289,7 +311,7 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, bands: int =
     the same class. Other columns are not read.
     """
     signed = stored(signatures(docs, bands, rows), "signatures")
-    nodes = signed.where("node is not null").select("node", "size", "bands").dropDuplicates(["node"])
+    nodes = signed.where("node is not null").select("node", "size", "sketch", "bands").dropDuplicates(["node"])
     shared = stored(_shared_bands(nodes), "bands")
     texts = stored(_node_texts(docs, stored(shared.select("node").distinct(), "wanted")), "texts")
     found = _linked(shared, texts, threshold)
