@@ -180,7 +180,9 @@ def crawl_partitioned_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     out = new_run_dir(spark, "county_by_state_csv")
     write_gzip_csv(normalized_records(spark, base_dir), out, partition_by=["state"])
     name = "county_by_state_" + out.rsplit("-", 1)[-1]
-    return catalog.crawl_table(spark, name, out, format="csv")
+    # Columns without any value count as double.
+    columns = [(f.split()[0], "double") for f in RAW_SCHEMA.split(", ") if f != "state string"]
+    return catalog.crawl_table(spark, name, out, format="csv", partition_types={"state": "string"}, if_empty=columns)
 
 
 def crawl_partitioned_parquet(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -190,7 +192,8 @@ def crawl_partitioned_parquet(spark: SparkSession, base_dir: str) -> DataFrame:
     out = new_run_dir(spark, "county_by_year")
     write_gzip_parquet(typed.withColumn("year", year), out, partition_by=["year"])
     name = "county_by_year_" + out.rsplit("-", 1)[-1]
-    catalog.crawl_table(spark, name, out, format="parquet")
+    columns = [(f.name, f.dataType.simpleString()) for f in typed.schema]
+    catalog.crawl_table(spark, name, out, format="parquet", partition_types={"year": "int"}, if_empty=columns)
     return (
         spark.table(name)
         .groupBy(F.col("year").cast("int").alias("year"))

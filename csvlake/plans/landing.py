@@ -315,7 +315,8 @@ def ingest_and_catalog(spark: SparkSession, lz: Landing, lake_root: str) -> Data
                 "n_partitions",
             )
         )
-    return reduce(DataFrame.unionByName, frames)
+    none = spark.createDataFrame([], "dataset_id bigint, table_name string, n_rows bigint, n_cols bigint, n_partitions bigint")
+    return reduce(DataFrame.unionByName, frames, none)
 
 
 def ingest_and_catalog_datasets(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -39,6 +39,12 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, on any file system that Spark can reach."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
 def local_session(app: str = "csvlake", cores: int | str = "*") -> SparkSession:
     """A local session configured the way the jobs expect (UTC, AQE, no UI)."""
     return (

@@ -8,8 +8,9 @@ rewritten or deleted: dropping an external table only forgets the metadata.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,6 +44,8 @@ def crawl_table(
     *,
     format: str = "parquet",
     csv_options: dict[str, str] | None = None,
+    partition_types: Mapping[str, str] | None = None,
+    if_empty: Sequence[tuple[str, str]] = (),
 ) -> DataFrame:
     """Create or refresh external table ``name`` over ``path``.
 
@@ -50,16 +53,22 @@ def crawl_table(
     types such as ``bigint`` against ``double`` raise. CSV columns get types
     from the library's inference rules over *all* values read back (missing
     tokens normalized first); partition columns keep Spark's partition value
-    inference. Returns ``(column_name, data_type, is_partition)``.
+    inference, except CSV ones in ``partition_types``, where the text ``01`` can
+    so stay apart from ``1``. A folder without data files has no schema to find:
+    it is registered with the columns of ``if_empty`` and ``partition_types``, or
+    raises without them. Returns ``(column_name, data_type, is_partition)``.
     """
     spark.sql(f"DROP TABLE IF EXISTS {_q(name)}")
+    known = dict(partition_types or {})
+    if if_empty and not _has_data(spark, path, format):
+        return create_table(spark, name, path, [*if_empty, *known.items()], list(known), source=format)
     if format == "parquet":
         spark.catalog.createTable(name, path=path, source="parquet", mergeSchema="true")
     elif format == "csv":
         options = dict(CSV_OPTIONS)
         options.update(csv_options or {})
         options["multiLine"] = "true"
-        _create_typed_csv_table(spark, name, path, options)
+        _create_typed_csv_table(spark, name, path, options, known)
     else:
         raise ValueError(f"unsupported format {format!r}")
     if any(c.isPartition for c in spark.catalog.listColumns(name)):
@@ -68,14 +77,24 @@ def crawl_table(
     return _columns_frame(spark, name)
 
 
+def _has_data(spark: SparkSession, path: str, source: str) -> bool:
+    try:
+        return bool(spark.read.format(source).load(path).columns)
+    except AnalysisException as error:
+        if error.getCondition() in ("UNABLE_TO_INFER_SCHEMA", "PATH_NOT_FOUND"):
+            return False
+        raise
+
+
 def create_table(
     spark: SparkSession,
     name: str,
     path: str,
     columns: Sequence[tuple[str, str]],
     partition_by: Sequence[str] = (),
+    source: str = "parquet",
 ) -> DataFrame:
-    """Create or replace Parquet table ``name`` over ``path`` with known column types.
+    """Create or replace table ``name`` over ``path`` with known column types.
 
     Partition values keep their declared type: the text ``01`` stays apart from ``1``.
     Returns the same columns as :func:`crawl_table`.
@@ -84,14 +103,14 @@ def create_table(
     listed = ", ".join(f"{_q(c)} {t}" for c, t in columns)
     parts = f" PARTITIONED BY ({', '.join(map(_q, partition_by))})" if partition_by else ""
     location = path.replace("\\", "\\\\").replace("'", "\\'")
-    spark.sql(f"CREATE TABLE {_q(name)} ({listed}) USING parquet{parts} LOCATION '{location}'")
+    spark.sql(f"CREATE TABLE {_q(name)} ({listed}) USING {source}{parts} LOCATION '{location}'")
     if partition_by:
         spark.catalog.recoverPartitions(name)
     return _columns_frame(spark, name)
 
 
 def _create_typed_csv_table(
-    spark: SparkSession, name: str, path: str, options: dict[str, str]
+    spark: SparkSession, name: str, path: str, options: dict[str, str], partition_types: Mapping[str, str]
 ) -> None:
     from csvlake.operators.columns import infer_schema, normalize_missing
 
@@ -108,7 +127,7 @@ def _create_typed_csv_table(
     spark.sql(f"DROP TABLE IF EXISTS {_q(name)}")
     schema = ", ".join(
         [f"{_q(c)} {inferred[c]}" for c in data_cols]
-        + [f"{_q(c.name)} {c.dataType}" for c in partitions]
+        + [f"{_q(c.name)} {partition_types.get(c.name, c.dataType)}" for c in partitions]
     )
     part_clause = (
         f" PARTITIONED BY ({', '.join(_q(c.name) for c in partitions)})" if partitions else ""

@@ -15,23 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from csvlake.operators.columns import normalize_missing, type_columns
-
-TEXT_COLUMNS = [
-    "state", "county", "fips", "population", "area_sq_mi", "median_income", "reported",
-    "is_metro", "note",
-]
-DECLARED_TYPES = {
-    "population": "bigint",
-    "area_sq_mi": "double",
-    "median_income": "bigint",
-    "is_metro": "boolean",
-}
-RAW_SCHEMA = (
-    "record_id bigint, source_file string, line_no bigint, state string, county string, "
-    "fips string, population string, area_sq_mi string, median_income string, "
-    "reported string, is_metro string, note string, ingested_at timestamp"
-)
-
+from csvlake.plans.county import DECLARED_TYPES, RAW_SCHEMA, TEXT_COLUMNS
 
 def start_county_load(
     spark: SparkSession,
@@ -71,7 +55,9 @@ def run_county_load(spark: SparkSession, source: str, out_dir: str, **kw) -> Non
 
 
 def typed_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/typed")
+    """The loaded rows; none, with their schema, before any have arrived."""
+    typed, _ = type_columns(spark.createDataFrame([], RAW_SCHEMA), DECLARED_TYPES)
+    return spark.read.schema(typed.schema).parquet(f"{out_dir}/typed")
 
 
 def quarantine_table(spark: SparkSession, out_dir: str) -> DataFrame:

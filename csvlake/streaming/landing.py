@@ -31,7 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from csvlake.functions.missing import DEFAULT_NA, null_if_token
 from csvlake.functions.types import typed_value
-from csvlake.session import run_jobs
+from csvlake.session import path_exists, run_jobs
 from csvlake.sources.landing import parse_records, parse_summaries
 
 LANDED_SCHEMA = (
@@ -202,6 +202,8 @@ def current_rows(spark: SparkSession, out_root: str, target: str) -> DataFrame:
 
 def ingest_summary(spark: SparkSession, out_root: str) -> DataFrame:
     """Per dataset with an accepted current version: keys and their data records."""
+    if not path_exists(spark, f"{out_root}/_versions"):
+        return spark.createDataFrame([], "dataset_id bigint, n_objects bigint, n_rows bigint")
     return (
         current_versions(spark, out_root)
         .filter(F.col("status") == "ok")

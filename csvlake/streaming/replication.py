@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from csvlake.session import path_exists
+
 BUCKETS = 64
 
 
@@ -28,7 +30,7 @@ def _latest(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
 
 def _versions(spark: SparkSession, out: str, before: int | None = None) -> dict[int, int]:
     """The batch that last wrote each bucket; at most ``BUCKETS`` rows."""
-    if not _exists(spark, f"{out}/_manifests"):
+    if not path_exists(spark, f"{out}/_manifests"):
         return {}
     listed = spark.read.schema("bucket int, batch long").option("recursiveFileLookup", "true").parquet(f"{out}/_manifests")
     if before is not None:
@@ -36,11 +38,6 @@ def _versions(spark: SparkSession, out: str, before: int | None = None) -> dict[
     return {r.bucket: r.batch for r in listed.groupBy("bucket").agg(F.max("batch").alias("batch")).collect()}
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    place = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
-
-
 def _folder(out: str, batch: int, bucket: int, deleted: bool) -> str:
     return f"{out}/versions/batch={batch}/_deleted={str(deleted).lower()}/bucket={bucket}"
 
@@ -57,7 +54,7 @@ def apply_batch(changes: DataFrame, batch_id: int, out: str, key: str, order: Se
         earlier = _versions(spark, out, before=batch_id)
         rows = latest
         for gone in (False, True):
-            paths = [p for b in touched if b in earlier and _exists(spark, p := _folder(out, earlier[b], b, gone))]
+            paths = [p for b in touched if b in earlier and path_exists(spark, p := _folder(out, earlier[b], b, gone))]
             if paths:
                 own = spark.read.schema(latest.drop("_deleted").schema).parquet(*paths)
                 rows = rows.unionByName(own.withColumn("_deleted", F.lit(gone)))

@@ -39,3 +39,12 @@ def test_crawl_csv_infers_types(spark, tmp):
     cols = {(r["column_name"], r["data_type"], r["is_partition"]) for r in crawl_table(spark, "csv_t", out, format="csv").collect()}
     assert cols == {("id", "bigint", False), ("code", "bigint", False), ("v", "string", False), ("st", "string", True)}
     assert spark.table("csv_t").count() == 3
+
+
+def test_csv_partition_text_stays_text(spark, tmp):
+    from csvlake.sinks.files import write_gzip_csv
+
+    out = os.path.join(tmp, "text")
+    write_gzip_csv(spark.createDataFrame([(1, "01"), (2, "1"), (3, None)], "id bigint, st string"), out, partition_by=["st"])
+    crawl_table(spark, "csv_text", out, format="csv", partition_types={"st": "string"})
+    assert {tuple(r) for r in spark.table("csv_text").collect()} == {(1, "01"), (2, "1"), (3, None)}
