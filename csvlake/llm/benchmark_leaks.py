@@ -84,7 +84,7 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.8, h
 def drop_leaked(docs: DataFrame, items: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``docs`` without the rows in which an item was found."""
     leaks = benchmark_leaks(docs, items, threshold).select(F.col("doc_id").alias("id"), F.col("text_key").alias("key")).distinct()
-    same = docs["doc_id"].eqNullSafe(F.col("id")) & (F.xxhash64(docs["text"]) == F.col("key"))
+    same = docs["doc_id"].eqNullSafe(leaks["id"]) & (F.xxhash64(docs["text"]) == leaks["key"])
     return docs.join(leaks, same, "left_anti")
 
 

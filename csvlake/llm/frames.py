@@ -84,8 +84,11 @@ def with_text_columns(docs: DataFrame, work: Callable[[pa.Array], list[pa.Array]
     rows = kept if "text" in kept.columns else docs
     at = rows.columns.index("text")
 
+    schema = type(new)([*rows.schema.fields, *new.fields])
+    names = schema.names
+
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([*batch.columns, *work(batch.column(at))], [*batch.schema.names, *new.names])
+        return pa.RecordBatch.from_arrays([*batch.columns, *work(batch.column(at))], names)
 
-    schema = type(new)([*rows.schema.fields, *new.fields])
-    return map_batches(rows, run, schema)
+    # Spark can't send columns with a dot in their name to Python.
+    return map_batches(rows.toDF(*(f"c{i}" for i in range(len(rows.columns)))), run, schema)

@@ -189,14 +189,14 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
     seen = later.groupBy("rank").agg(F.collect_set("digest").alias("seen"))
 
     rest = [c for c in docs.columns if c not in ("text", "removed")]
-    packed = docs.select(_rank(), F.struct(*rest).alias("rest"), "text").join(seen, "rank", "left").select("rest", "text", "seen")
+    packed = docs.select(_rank(), F.struct(*[f"`{c}`" for c in rest]).alias("rest"), "text").join(seen, "rank", "left").select("rest", "text", "seen")
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         text, removed = _cut(batch.column(1), batch.column(2), min_words)
         return pa.RecordBatch.from_arrays([batch.column(0), text, removed], ["rest", "text", "removed"])
 
-    span = "array<struct<start:long,end:long>>"
-    out = map_batches(packed, work, f"rest {packed.schema['rest'].dataType.simpleString()}, text string, removed {span}")
+    new = docs.sparkSession.createDataFrame([], "text string, removed array<struct<start:long,end:long>>").schema
+    out = map_batches(packed, work, type(new)([packed.schema["rest"], *new.fields]))
     return out.select(*[F.col("text") if c == "text" else F.col("rest").getField(c).alias(c) for c in docs.columns if c != "removed"], "removed")
 
 
