@@ -24,7 +24,10 @@ from csvlake.sources.tables import load_table
 def without_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drops documents whose toxicity reaches the threshold."""
     model = learn_toxicity(docs, load_table(spark, base_dir, "labels"))
-    return toxicity(docs, model).where(F.col("score") < THRESHOLD).select(*docs.columns)
+    # An own column named like the score steps aside until rows are chosen.
+    aside = {"score": "score of the documents"}
+    scored = toxicity(docs.withColumnsRenamed(aside), model).where(F.col("score") < THRESHOLD)
+    return scored.select(*[F.col(f"`{aside.get(c, c)}`").alias(c) for c in docs.columns])
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -37,7 +40,7 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: st
     cut = remove_repeated_passages(docs)
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-    return cut.select(*docs.columns)
+    return cut.select(*[f"`{c}`" for c in docs.columns])
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
