@@ -133,6 +133,21 @@ def with_partition_path(files: DataFrame, types: DataFrame) -> DataFrame:
     return joined.withColumn("partition_path", F.coalesce(path, F.lit(""))).drop("_types")
 
 
+def partition_keys(files: DataFrame) -> DataFrame:
+    """``(table_name, key, position)``: where each partition key first stands in a table's paths."""
+    keys = files.select("table_name", F.posexplode("parts").alias("position", "part"))
+    return keys.groupBy("table_name", F.col("part.key").alias("key")).agg(F.min("position").alias("position"))
+
+
+def partition_spec(parts: Column) -> Column:
+    """The values that tell a partition from others of its table, whatever the order of keys.
+
+    Null, empty and absent values are one, as they are for a catalog.
+    """
+    known = F.filter(parts, lambda p: F.coalesce(p["value"], F.lit("")) != "")
+    return F.array_sort(F.transform(known, lambda p: F.concat(p["key"], F.lit("="), p["value"])))
+
+
 def partitioned_files(lake_files: DataFrame) -> DataFrame:
     files = data_files(lake_files)
     return with_partition_path(files, partition_types(files))
@@ -270,8 +285,12 @@ def table_columns(lake_files: DataFrame) -> DataFrame:
 
 def listed_partitions(lake_files: DataFrame) -> DataFrame:
     """Distinct partitions per table as ``parts`` with canonical typed values."""
-    f = partitioned_files(lake_files).filter(F.size("parts") > 0)
     types = partition_types(data_files(lake_files))
+    return with_canonical_parts(partitioned_files(lake_files), types).dropDuplicates(["table_name", "partition_path"])
+
+
+def with_canonical_parts(files: DataFrame, types: DataFrame) -> DataFrame:
+    """``table_name, partition_path, parts`` of partitioned files, with values typed by ``types``."""
     tmap = types.groupBy("table_name").agg(
         F.map_from_entries(F.collect_list(F.struct("key", "data_type"))).alias("_types")
     )
@@ -285,8 +304,5 @@ def listed_partitions(lake_files: DataFrame) -> DataFrame:
             ).alias("value"),
         ),
     )
-    return (
-        f.join(tmap, "table_name")
-        .select("table_name", "partition_path", canon.alias("parts"))
-        .dropDuplicates(["table_name", "partition_path"])
-    )
+    partitioned = files.filter(F.size("parts") > 0).join(tmap, "table_name")
+    return partitioned.select("table_name", "partition_path", canon.alias("parts"))

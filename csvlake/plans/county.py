@@ -23,7 +23,7 @@ from csvlake.sinks.files import (
     write_gzip_csv,
     write_gzip_parquet,
 )
-from csvlake.sinks.packed import read_packed, write_packed
+from csvlake.sinks.packed import lookup_packed, read_packed, write_packed
 from csvlake.sources.tables import load_table
 
 TEXT_COLUMNS = [
@@ -49,6 +49,9 @@ RAW_SCHEMA = (
     "reported string, is_metro string, note string, ingested_at timestamp"
 )
 
+# Start and end of the load times whose records are looked up in the packed store.
+LOOKUP_MONTH = ("2025-03-01T00:00:00Z", "2025-04-01T00:00:00Z")
+
 
 def county_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return load_table(spark, base_dir, "county_records")
@@ -175,6 +178,14 @@ def decode_packed_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_packed(spark, store_packed_records(spark, base_dir))
 
 
+def packed_record_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fetch the records loaded in :data:`LOOKUP_MONTH` from the packed store by their ids."""
+    loaded = F.col("ingested_at")
+    start, end = (F.lit(t).cast("timestamp") for t in LOOKUP_MONTH)
+    wanted = county_records(spark, base_dir).where((loaded >= start) & (loaded < end)).select("record_id")
+    return lookup_packed(spark, store_packed_records(spark, base_dir), "record_id", wanted)
+
+
 def crawl_partitioned_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write normalized records as state-partitioned CSV, crawl and register them."""
     out = new_run_dir(spark, "county_by_state_csv")

@@ -8,6 +8,8 @@ previous crawl.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,6 +58,39 @@ _FORMATS = {
 }
 
 
+def change_partitions(
+    spark: SparkSession,
+    action: str,
+    partitions: DataFrame,
+    stored: Mapping[str, Sequence[str]],
+    keys: Mapping[str, Sequence[str]],
+    batch: int = 500,
+) -> None:
+    """Add or drop ``partitions(table_name, parts)`` in the catalog, ``batch`` in one statement.
+
+    ``stored`` names the catalog tables of each lake table, ``keys`` its partition columns.
+    The partitions are streamed to the driver, which talks to the catalog.
+    """
+    comma = ", " if action.startswith("DROP") else " "
+    pending: dict[str, list[str]] = {}
+
+    def flush(table: str) -> None:
+        clauses = comma.join(pending.pop(table))
+        for name in stored[table]:
+            spark.sql(f"ALTER TABLE `{name}` {action} {clauses}")
+
+    for r in partitions.select("table_name", "parts").toLocalIterator():
+        table = r["table_name"]
+        values = {kv["key"]: kv["value"] for kv in r["parts"]}
+        texts = {k: _sql_text(values[k]) if values.get(k) else "NULL" for k in keys[table]}
+        clause = ", ".join(f"`{k}`={text}" for k, text in texts.items())
+        pending.setdefault(table, []).append(f"PARTITION ({clause})")
+        if len(pending[table]) >= batch:
+            flush(table)
+    for table in list(pending):
+        flush(table)
+
+
 def register_lake_tables(
     spark: SparkSession,
     columns: DataFrame,
@@ -96,24 +131,8 @@ def register_lake_tables(
         if len(formats) > 1:
             spark.sql(f"CREATE VIEW `{name}` AS " + " UNION ALL ".join(f"SELECT * FROM `{part}`" for part in stored[table]))
     if partitions is not None:
-        pending: dict[str, list[str]] = {}
-
-        def flush(table: str) -> None:
-            clauses = " ".join(pending.pop(table))
-            for part in stored[table]:
-                spark.sql(f"ALTER TABLE `{part}` ADD IF NOT EXISTS {clauses}")
-
-        wanted = partitions.where(F.col("table_name").isin([t for t in keys if keys[t]])).select("table_name", "parts")
-        for r in wanted.toLocalIterator():
-            table = r["table_name"]
-            values = {kv["key"]: kv["value"] for kv in r["parts"]}
-            texts = {p: "NULL" if values.get(p) is None else _sql_text(values[p]) for p in keys[table]}
-            clause = ", ".join(f"`{p}`={text}" for p, text in texts.items())
-            pending.setdefault(table, []).append(f"PARTITION ({clause})")
-            if len(pending[table]) >= batch:
-                flush(table)
-        for table in list(pending):
-            flush(table)
+        wanted = partitions.where(F.col("table_name").isin([t for t in keys if keys[t]]))
+        change_partitions(spark, "ADD IF NOT EXISTS", wanted, stored, keys, batch)
     return [f"lake_{table}" for table in by_table]
 
 

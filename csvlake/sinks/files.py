@@ -37,16 +37,37 @@ CSV_OPTIONS = {
 }
 
 
+#: Rows that one task of a partitioned write takes, and the rows that cost as much as a folder.
+TASK_ROWS = 500_000
+FOLDER_ROWS = 10_000
+
+
 def _for_partitioned_write(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Group rows by partition value before a partitioned write.
+    """Deal rows to tasks by partition value before a partitioned write.
 
     Without it every task writes a file into every partition it meets (tasks x
     partitions small files, and one task writes them all when the input is one
-    split). The ``rebalance`` hint shuffles by the partition columns and lets
-    adaptive execution split a hot partition value across tasks and coalesce
-    small ones, so a skewed value never lands in a single task.
+    split). A count of rows by partition value comes first. Where folders are large, the
+    ``rebalance`` hint lets adaptive execution size the tasks by their bytes. Many small
+    folders would all end up in one such task, as a folder costs time however few bytes it
+    gets; there the number of tasks follows from rows and folders together, and a value with
+    more than :data:`TASK_ROWS` rows is split over several tasks.
     """
-    return df.hint("rebalance", *partition_by)
+    keys = [F.col(f"`{c}`") for c in partition_by]
+    folders = df.groupBy(*[k.alias(f"_p{i}") for i, k in enumerate(keys)]).agg(F.count(F.lit(1)).alias("_n"))
+    size = folders.agg(F.count(F.lit(1)).alias("folders"), F.sum("_n").alias("rows"), F.max("_n").alias("most")).first()
+    rows = size["rows"] or 0
+    if FOLDER_ROWS * size["folders"] <= max(rows, TASK_ROWS):
+        return df.hint("rebalance", *partition_by)
+    tasks = -(-(rows + FOLDER_ROWS * size["folders"]) // TASK_ROWS)
+    if size["most"] <= TASK_ROWS:
+        return df.repartition(tasks, *keys)
+    hot = folders.where(F.col("_n") > TASK_ROWS)
+    same = [k.eqNullSafe(F.col(f"_p{i}")) for i, k in enumerate(keys)]
+    pieces = F.coalesce(F.ceil(F.col("_n") / TASK_ROWS), F.lit(1))
+    # From the row's values, so that a task that runs again deals its rows as before.
+    piece = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c, t in df.dtypes if "map<" not in t]), pieces)
+    return df.join(hot, same, "left").repartition(tasks, *keys, piece).select(*[F.col(f"`{c}`") for c in df.columns])
 
 
 def gzip_options(level: int = 9) -> dict[str, str]:

@@ -3,18 +3,18 @@
 Spark has no raw-bytes file sink, so this is a Python data source writer:
 
 * each task streams its ``record`` bytes through a level-9 gzip compressor into
-  attempt-specific files under ``_temporary-<run>/``, rolling to a new part
-  after ``max_part_bytes`` of raw records, so a part stays bounded;
-* job commit moves the parts of the successful attempts to their final names
-  and writes ``_layout.json`` (fields, offsets, widths, byte order and the list
-  of parts), then removes the run's own temporary folder; abort removes the
-  run's temporary files. A failed attempt therefore never leaves a visible
-  partial part;
+  files named for its attempt, rolling to a new part after ``max_part_bytes`` of
+  raw records, so a part stays bounded;
+* job commit writes ``_layout.json``: fields, offsets, widths, byte order, the parts
+  of the successful attempts, and the least and greatest value of each integer field
+  in each part. No file is moved. Parts of attempts that failed are not in the list,
+  and the commit (or abort) removes them;
 * gzip members concatenate into one valid gzip stream, so the parts read as
   one stream in any order.
 
 Readers take the parts from the manifest, so a rewrite with
 ``mode='overwrite'`` replaces the published set without deleting files.
+:func:`lookup_packed` reads only the parts that can hold the values it looks for.
 """
 
 from __future__ import annotations
@@ -23,12 +23,13 @@ import gzip
 import json
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass, field
 from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
+from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
@@ -54,8 +55,8 @@ def _filesystem(path: str):
 
 @dataclass
 class PartsCommit(WriterCommitMessage):
-    temp_paths: list[str] = field(default_factory=list)
-    final_names: list[str] = field(default_factory=list)
+    #: Least and greatest value of each integer field, by part.
+    ranges: dict[str, dict[str, list[int]]] = field(default_factory=dict)
     n_records: int = 0
     n_bytes: int = 0
 
@@ -69,19 +70,15 @@ class _PackedWriter(DataSourceArrowWriter):
         self.max_part_bytes = int(options.get("max_part_bytes", str(128 << 20)))
         self.overwrite = overwrite
 
-    def _temp_dir(self, root: str) -> str:
-        return f"{root}/_temporary-{self.run_id}"
-
     def write(self, iterator: Iterator[pa.RecordBatch]) -> PartsCommit:
         from pyspark import TaskContext
 
         ctx = TaskContext.get()
-        pid = ctx.partitionId() if ctx else 0
-        attempt = ctx.attemptNumber() if ctx else 0
-        width = Layout.from_json(self.layout_json).width
+        attempt = f"{ctx.partitionId():05d}-{ctx.taskAttemptId()}" if ctx else "00000-0"
+        layout = Layout.from_json(self.layout_json)
+        integers = [(f"f{i}", f.name) for i, f in enumerate(layout.fields) if f.type == "bigint"]
         fs_, root = _filesystem(self.path)
-        tmp = self._temp_dir(root)
-        fs_.create_dir(tmp, recursive=True)
+        fs_.create_dir(root, recursive=True)
         msg = PartsCommit()
         out = None
         comp = None
@@ -108,18 +105,20 @@ class _PackedWriter(DataSourceArrowWriter):
                 offset=col.offset * (8 if pa.types.is_large_binary(col.type) else 4),
             )
             data = col.buffers()[2].slice(int(offsets[0]), int(offsets[-1] - offsets[0]))
-            if np.any(np.diff(offsets) != width):
-                raise ValueError(f"records must be {width} bytes each")
+            if np.any(np.diff(offsets) != layout.width):
+                raise ValueError(f"records must be {layout.width} bytes each")
             if out is None:
-                seq = len(msg.final_names)
-                name = f"part-{pid:05d}-{seq:04d}-{self.run_id}.bin.gz"
-                temp = f"{tmp}/attempt-{pid:05d}-{attempt}-{seq:04d}.gz"
-                out = fs_.open_output_stream(temp, compression=None)
+                name = f"part-{attempt}-{len(msg.ranges):04d}-{self.run_id}.bin.gz"
+                out = fs_.open_output_stream(f"{root}/{name}", compression=None)
                 comp = zlib.compressobj(self.level, zlib.DEFLATED, 31)
-                msg.temp_paths.append(temp)
-                msg.final_names.append(name)
+                ranges = msg.ranges[name] = {}
                 part_raw = 0
             out.write(comp.compress(data))
+            rows = np.frombuffer(data, dtype=layout.numpy_dtype())
+            for key, column in integers:
+                least, greatest = int(rows[key].min()), int(rows[key].max())
+                known = ranges.get(column, [least, greatest])
+                ranges[column] = [min(known[0], least), max(known[1], greatest)]
             part_raw += data.size
             msg.n_records += len(col)
             msg.n_bytes += data.size
@@ -128,41 +127,38 @@ class _PackedWriter(DataSourceArrowWriter):
         close()
         return msg
 
+    def _remove_others(self, fs_, root: str, kept: Collection[str]) -> None:
+        """Remove the parts that this run wrote, except those in ``kept``."""
+        for info in fs_.get_file_info(FileSelector(root, allow_not_found=True)):
+            if info.base_name.endswith(f"-{self.run_id}.bin.gz") and info.base_name not in kept:
+                fs_.delete_file(info.path)
+
     def commit(self, messages: list[PartsCommit]) -> None:
         fs_, root = _filesystem(self.path)
-        parts: list[str] = []
-        n_records = n_bytes = 0
-        for m in messages:
-            if m is None:
-                continue
-            for temp, name in zip(m.temp_paths, m.final_names):
-                fs_.move(temp, f"{root}/{name}")
-                parts.append(name)
-            n_records += m.n_records
-            n_bytes += m.n_bytes
-        manifest = json.loads(Layout.from_json(self.layout_json).to_json())
+        done = [m for m in messages if m is not None]
+        ranges = {name: r for m in done for name, r in m.ranges.items()}
+        manifest = json.loads(self.layout_json)
         manifest.update(
-            {"compression": "gzip", "level": self.level, "parts": sorted(parts),
-             "n_records": n_records, "n_bytes": n_bytes}
+            {"compression": "gzip", "level": self.level, "parts": sorted(ranges), "ranges": ranges,
+             "n_records": sum(m.n_records for m in done), "n_bytes": sum(m.n_bytes for m in done)}
         )
+        self._remove_others(fs_, root, ranges)
         if not self.overwrite:
             old = _read_manifest_or_none(self.path)
             if old is not None:
-                manifest["parts"] = sorted(old["parts"] + parts)
+                manifest["parts"] = sorted(old["parts"] + manifest["parts"])
+                manifest["ranges"] = old.get("ranges", {}) | ranges
                 manifest["n_records"] += old["n_records"]
                 manifest["n_bytes"] += old["n_bytes"]
+        fs_.create_dir(root, recursive=True)
         with fs_.open_output_stream(f"{root}/{MANIFEST}", compression=None) as f:
             f.write(json.dumps(manifest, indent=2).encode("utf-8"))
         with fs_.open_output_stream(f"{root}/_SUCCESS", compression=None):
             pass
-        fs_.delete_dir(self._temp_dir(root))
 
     def abort(self, messages: list[PartsCommit]) -> None:
         fs_, root = _filesystem(self.path)
-        tmp = self._temp_dir(root)
-        info = fs_.get_file_info(tmp)
-        if info.type != 0:
-            fs_.delete_dir(tmp)
+        self._remove_others(fs_, root, ())
 
 
 class PackedGzipDataSource(DataSource):
@@ -235,19 +231,19 @@ def clear_packed(path: str) -> None:
         with fs_.open_input_stream(manifest) as f:
             known = json.loads(f.read())
         with fs_.open_output_stream(manifest) as f:
-            f.write(json.dumps(known | {"parts": [], "n_records": 0, "n_bytes": 0}).encode())
+            f.write(json.dumps(known | {"parts": [], "ranges": {}, "n_records": 0, "n_bytes": 0}).encode())
 
 
-def read_packed(spark: SparkSession, path: str) -> DataFrame:
+def read_packed(spark: SparkSession, path: str, only: Collection[str] | None = None) -> DataFrame:
     """Decode the parts listed in a packed folder's manifest into typed rows.
 
-    Each part is decompressed whole inside one task (parts are bounded by the
+    ``only`` names the parts to read; by default all are. Each part is decompressed whole inside one task (parts are bounded by the
     writer); a trailing partial record fails the job.
     """
     manifest = read_manifest(path)
     layout = Layout.from_json(json.dumps(manifest))
     base = path.rstrip("/")
-    parts = [f"{base}/{p}" for p in manifest["parts"]]
+    parts = [f"{base}/{p}" for p in manifest["parts"] if only is None or p in only]
     schema = spark_schema(layout)
     if not parts:
         return spark.createDataFrame([], schema)
@@ -261,6 +257,46 @@ def read_packed(spark: SparkSession, path: str) -> DataFrame:
     return files.mapInArrow(fn, schema)
 
 
+def parts_with(spark: SparkSession, path: str, column: str, wanted: DataFrame) -> list[str]:
+    """The parts whose range of the integer field ``column`` holds a value of ``wanted``.
+
+    ``wanted`` has one ``bigint`` column of any length. The ends of all ranges cut the number
+    line into cells; tasks find the cells that hold values, at most two for each part.
+    """
+    manifest = read_manifest(path)
+    ranges = {p: manifest.get("ranges", {}).get(p, {}).get(column) for p in manifest["parts"]}
+    ends = np.unique(np.array([end for r in ranges.values() if r for end in r], dtype=np.int64))
+
+    def cell(values: np.ndarray) -> np.ndarray:
+        # Odd cells are the ends themselves, even ones lie between them.
+        return np.searchsorted(ends, values, "left") + np.searchsorted(ends, values, "right")
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = batch.column(0).drop_null().to_numpy(zero_copy_only=False)
+            yield pa.RecordBatch.from_arrays([pa.array(np.unique(cell(values)), pa.int64())], ["cell"])
+
+    hit = np.sort([r.cell for r in wanted.mapInArrow(work, "cell long").distinct().collect()])
+
+    def holds(least: int, greatest: int) -> bool:
+        first, last = cell(np.array([least, greatest]))
+        return np.searchsorted(hit, first, "left") < np.searchsorted(hit, last, "right")
+
+    # A part without a known range may hold anything.
+    return [p for p, r in ranges.items() if r is None or holds(*r)]
+
+
+def lookup_packed(spark: SparkSession, path: str, column: str, wanted: DataFrame) -> DataFrame:
+    """The stored records whose ``column`` is among the values of ``wanted``.
+
+    Opens only the parts that can hold one. Stored repeats are kept, and a value that is
+    wanted several times finds its records once.
+    """
+    values = wanted.select(F.col(wanted.columns[0]).alias(column))
+    found = read_packed(spark, path, set(parts_with(spark, path, column, values)))
+    return found.join(values, column, "left_semi").select(*found.columns)
+
+
 def packed_counts(spark: SparkSession, path: str) -> DataFrame:
     """One row: records and decompressed bytes committed under ``path``."""
     m = read_manifest(path)

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from csvlake.operators.packing import pack_records
-from csvlake.sinks.packed import read_packed, write_packed
+from csvlake.sinks.packed import lookup_packed, parts_with, read_packed, write_packed
 
 
 def test_fixed_width_records(spark):
@@ -66,3 +66,35 @@ def test_trailing_partial_record_fails(spark, tmp):
         f.write(gzip.compress(b"\x01\x02\x03"))
     with pytest.raises(Exception):
         read_packed(spark, out).collect()
+
+
+def test_lookup_reads_only_parts_that_can_hold_a_value(spark, tmp):
+    stored = [0, 1, 2, 2, 3, 2**63 - 1, 50, 51, 52, 53, -9, -(2**63)]
+    df = spark.createDataFrame([(k, float(k)) for k in stored], "k bigint, v double")
+    packed, layout = pack_records(df.coalesce(1).repartitionByRange(4, "k"), ["k", "v"])
+    out = os.path.join(tmp, "ranged")
+    manifest = write_packed(packed, out, layout)
+    assert len(manifest["parts"]) == 4
+    for wanted in ([2, 2, 7], [], [None], [2**63 - 1, -(2**63)], [51, 1], [4, 49]):
+        ids = spark.createDataFrame([(w,) for w in wanted], "id bigint")
+        holding = [p for p, r in manifest["ranges"].items() if any(w is not None and r["k"][0] <= w <= r["k"][1] for w in wanted)]
+        assert sorted(parts_with(spark, out, "k", ids)) == sorted(holding)
+        assert sorted(r.k for r in lookup_packed(spark, out, "k", ids).collect()) == sorted(k for k in stored if k in wanted)
+    # A part outside the range isn't opened, so its damage goes unnoticed.
+    (first,) = [p for p, r in manifest["ranges"].items() if r["k"][0] == -(2**63)]
+    with open(os.path.join(out, first), "wb") as f:
+        f.write(b"damaged")
+    assert lookup_packed(spark, out, "k", spark.createDataFrame([(52,)], "id bigint")).count() == 1
+
+
+def test_failed_attempts_leave_no_part(spark, tmp):
+    df = spark.createDataFrame([(1,), (2,)], "k bigint").repartition(1)
+    packed, layout = pack_records(df, ["k"])
+    out = os.path.join(tmp, "failed")
+    short = packed.unionAll(spark.createDataFrame([(bytearray(b"123"),)], "record binary")).coalesce(1)
+    with pytest.raises(Exception):
+        write_packed(short, out, layout)
+    assert not [p for p in os.listdir(out) if p.startswith("part-")]
+    write_packed(packed, out, layout)
+    write_packed(packed, out, layout, mode="append")
+    assert sorted(r.k for r in read_packed(spark, out).collect()) == [1, 1, 2, 2]

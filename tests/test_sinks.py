@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 import pytest
 
+from csvlake.sinks import files
 from csvlake.sinks.files import read_csv_folder, write_gzip_csv, write_gzip_parquet
 
 SCHEMA = "id bigint, t string, ts timestamp"
@@ -81,3 +82,23 @@ def test_concurrent_writes_keep_order_and_raise_after_all(spark, tmp):
     with pytest.raises(RuntimeError, match="boom"):
         run_jobs([fail, slow_ok, slow_ok])
     assert finished == [True, True]
+
+
+def test_many_small_folders_are_written_by_many_tasks(spark, tmp):
+    rows = spark.range(3000).selectExpr("id % 300 AS `a.b`", "id", "CAST(NULL AS string) AS n")
+    rows = rows.unionAll(spark.range(700).selectExpr("CAST(NULL AS bigint)", "id", "'hot'"))
+    dealt = files._for_partitioned_write(rows, ["a.b"])
+    assert dealt.rdd.getNumPartitions() == 7
+    write_gzip_parquet(rows, f"{tmp}/folders", partition_by=["a.b"])
+    back = spark.read.parquet(f"{tmp}/folders").select("`a.b`", "id", "n")
+    assert sorted(map(str, back.collect())) == sorted(map(str, rows.collect()))
+
+
+def test_a_hot_folder_is_split_between_tasks(spark, tmp, monkeypatch):
+    monkeypatch.setattr(files, "TASK_ROWS", 100)
+    monkeypatch.setattr(files, "FOLDER_ROWS", 20)
+    rows = spark.range(1000).selectExpr("IF(id < 500, NULL, id % 100) AS p", "id")
+    dealt = files._for_partitioned_write(rows, ["p"])
+    tasks = dealt.where("p IS NULL").select(F.spark_partition_id()).distinct().count()
+    assert tasks > 2
+    assert sorted(r.id for r in dealt.collect()) == list(range(1000))
