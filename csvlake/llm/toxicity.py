@@ -4,6 +4,10 @@ Terms are words without case and punctuation, and the first 4 to 6 bytes of long
 that unseen endings of a known stem count. The machine adds to the linear weights an inner
 product for each pair of terms in a text, which learns that two terms matter together. It
 is fitted on a bounded sample of labelled documents; scoring reads every whole text.
+
+The fit has two steps. The first learns from terms that are telling on their own. The second
+looks at what is left unexplained, and gives pairs of terms that are toxic only together a
+factor of their own.
 """
 
 from __future__ import annotations
@@ -25,6 +29,11 @@ SAMPLE = 10_000
 MIN_TEXTS = 5
 #: Standard deviations by which a feature's share of toxic texts must differ from the mean.
 MIN_SURPRISE = 4.0
+#: The same for pairs of terms, of which there are many more, and for the terms of such pairs.
+MIN_PAIR_SURPRISE = 8.0
+MIN_PART_SURPRISE = 1.5
+#: Factors that the machine has for such pairs; the most surprising pairs come first.
+PAIRS = 32
 STEMS = (4, 5, 6)
 THRESHOLD = 0.3
 
@@ -68,6 +77,7 @@ def fit(terms: list[np.ndarray], labels: np.ndarray, rank: int = 4, epochs: int
     vocabulary, number, n_texts = np.unique(np.concatenate(terms), return_inverse=True, return_counts=True)
     n_toxic = np.bincount(number, np.repeat(labels, [len(t) for t in terms]), len(vocabulary))
     surprise = (n_toxic - n_texts * share) / np.sqrt(n_texts * share * (1 - share))
+    frequent = vocabulary[n_texts >= MIN_TEXTS]
     vocabulary = vocabulary[(n_texts >= MIN_TEXTS) & (np.abs(surprise) >= MIN_SURPRISE)]
     found = [_numbers(vocabulary, t) for t in terms]
     model = FactorizationMachine(float(np.log(share / (1 - share))), vocabulary, np.zeros(len(vocabulary)), rng.normal(0, 0.01, (len(vocabulary), rank)))
@@ -93,7 +103,70 @@ def fit(terms: list[np.ndarray], labels: np.ndarray, rank: int = 4, epochs: int
             g = slope.sum()
             seen_bias += g * g
             model.bias -= 0.05 * g / np.sqrt(seen_bias)
-    return model
+    margins = model.margins(np.concatenate(found), np.concatenate([[0], np.cumsum([len(f) for f in found])]))
+    return _with_pairs(model, unexplained_pairs([_numbers(frequent, t) for t in terms], labels, margins, share), frequent)
+
+
+def unexplained_pairs(found: list[np.ndarray], labels: np.ndarray, margins: np.ndarray, share: float) -> list[tuple[int, int, float]]:
+    """Pairs of terms whose texts are toxic far more often than ``margins`` tell, with the log-odds missing.
+
+    ``found`` has the distinct term numbers of each text. No text counts as less likely toxic
+    than the mean ``share``, so that a few odd labels make no pair.
+    """
+    size = np.array([len(f) for f in found])
+    term, row = np.concatenate(found), np.repeat(np.arange(len(found)), size)
+    margins = np.maximum(margins, np.log(share / (1 - share)))
+
+    def surprise(group: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
+        chance = 1 / (1 + np.exp(-margins[rows]))
+        spread = np.bincount(group, chance * (1 - chance), n)
+        return np.bincount(group, labels[rows] - chance, n) / np.sqrt(np.maximum(spread, 1e-9))
+
+    if not len(term):
+        return []
+    parts = np.flatnonzero(surprise(term, row, term.max() + 1) >= MIN_PART_SURPRISE)
+    kept = np.isin(term, parts)
+    term, row = np.searchsorted(parts, term[kept]), row[kept]
+    of = np.searchsorted(row, np.arange(len(found) + 1))
+    by_term = np.argsort(term, kind="stable")
+    texts = np.split(row[by_term], np.cumsum(np.bincount(term, minlength=len(parts)))[:-1])
+    pairs = []
+    for a, rows in enumerate(texts):
+        # All other terms of the texts that hold a.
+        n = of[rows + 1] - of[rows]
+        at = np.repeat(of[rows] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        others, where = term[at], np.repeat(rows, n)
+        after = others > a
+        others, where = others[after], where[after]
+        often = np.bincount(others, minlength=len(parts)) >= MIN_TEXTS
+        z = surprise(others, where, len(parts))
+        pairs += [(z[b], a, b) for b in np.flatnonzero(often & (z >= MIN_PAIR_SURPRISE))]
+    chosen = []
+    for _, a, b in sorted(pairs, reverse=True):
+        rows = np.intersect1d(texts[a], texts[b])
+        # An earlier pair may have explained these texts, as a word and its stem do.
+        if surprise(np.zeros(len(rows), int), rows, 1)[0] >= MIN_PAIR_SURPRISE:
+            toxic = (labels[rows].sum() + 0.5) / (len(rows) + 1)
+            missing = np.log(toxic / (1 - toxic)) - np.median(margins[rows])
+            if missing > 0:
+                margins[rows] += missing
+                chosen.append((int(parts[a]), int(parts[b]), float(missing)))
+        if len(chosen) == PAIRS:
+            break
+    return chosen
+
+
+def _with_pairs(model: FactorizationMachine, pairs: list[tuple[int, int, float]], terms: np.ndarray) -> FactorizationMachine:
+    """``model`` with one more factor for each of ``pairs``, which number their terms in ``terms``."""
+    if not pairs:
+        return model
+    known = np.union1d(model.terms, terms[[t for a, b, _ in pairs for t in (a, b)]])
+    linear, factors = np.zeros(len(known)), np.zeros((len(known), model.factors.shape[1] + len(pairs)))
+    at = np.searchsorted(known, model.terms)
+    linear[at], factors[at, : model.factors.shape[1]] = model.linear, model.factors
+    for k, (a, b, missing) in enumerate(pairs, model.factors.shape[1]):
+        factors[np.searchsorted(known, terms[[a, b]]), k] = np.sqrt(missing)
+    return FactorizationMachine(model.bias, known, linear, factors)
 
 
 def _numbers(vocabulary: np.ndarray, terms: np.ndarray) -> np.ndarray:
