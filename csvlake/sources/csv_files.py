@@ -9,7 +9,8 @@ and each column gets the type the inference rules give over *all* its values
 
 Large files are read by many tasks, also where values hold line breaks inside quotes
 (see :mod:`csvlake.sources.csv_splits`). That takes a first pass over the files, which
-``multi_line=False`` saves for files known to have no such values. A gzip file takes one task.
+``multi_line=False`` saves for files known to have no such values. One task unpacks a gzip
+file; many parse it, but with ``multi_line=False`` that one parses it too.
 
 Each file is parsed once. The records are kept under the session's work folder,
 where the checks, the type inference and the returned table read them. Only a

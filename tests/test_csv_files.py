@@ -123,6 +123,26 @@ def test_line_breaks_in_quotes_for_any_split_size(spark, tmp, size):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
+def test_gzip_file_is_parsed_in_many_pieces(spark, tmp):
+    # Rows made up for the test: long stretches without quotes, then values over several lines.
+    rows = [f'{i},"a\n\n{i}",' if i % 1000 > 900 else f"{i},b{i % 7},\r" if i % 3 else f"{i},,c\n" for i in range(5000)]
+    text = "\ufeffid,name,x\n" + "\n".join(rows) + "\n"
+    _write(tmp, "gz/a.csv.gz", gzip.compress(text.encode()))
+    sizes = {"spark.sql.files.maxPartitionBytes": "5000", "parquet.block.size": "5000"}
+    before = {k: spark.conf.get(k, None) for k in sizes}
+    for k, v in sizes.items():
+        spark.conf.set(k, v)
+    try:
+        for empty in ("", None):
+            found = read_records(spark, f"{tmp}/gz", f"{tmp}/stage{empty}", empty).orderBy("line_no").collect()
+            assert [[f or "" for f in r.fields] for r in found] == parse(text.removeprefix("\ufeff"))[0]
+            assert {f for r in found for f in r.fields if not f} == {empty}
+            assert spark.read.parquet(f"{tmp}/stage{empty}/pieces").count() > 3
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
 def test_quoted_empty_values_and_line_numbers(spark, tmp):
     path = _write(tmp, "q/a.csv", b'a,b\n"",\n,"x\n"\nNA,""\n')
     rows = read_csv(spark, path, tokens=(), quoted_empty=True, line_numbers="line").orderBy("line").collect()
