@@ -49,6 +49,9 @@ RECORD_SCHEMA = "object_id long, dataset_id long, record_no long, n_fields int,
 
 _MAX_OUT_ROWS = 20_000
 
+#: Bytes of bodies that a parsing task receives at a time; a longer body comes alone.
+_BATCH_BYTES = 4 << 20
+
 #: Unwanted listed rows (about 150 bytes each) that may be sent to every task.
 BROADCAST_ROWS = 500_000
 
@@ -129,10 +132,8 @@ def _summarize_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         return batch
 
     for batch in batches:
-        ids = batch.column("object_id").to_pylist()
-        bodies = batch.column("body").to_pylist()
-        for oid, body in zip(ids, bodies):
-            body = body or b""
+        for oid, body in zip(batch.column("object_id").to_pylist(), batch.column("body")):
+            body = body.as_py() or b""
             if len(body) == 0:
                 row = (oid, True, False, 0, 0, None, 0, 0, None, None, [])
             else:
@@ -175,8 +176,8 @@ def _record_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         ids = batch.column("object_id").to_pylist()
         datasets = batch.column("dataset_id").to_pylist()
-        bodies = batch.column("body").to_pylist()
-        for oid, did, body in zip(ids, datasets, bodies):
+        for oid, did, body in zip(ids, datasets, batch.column("body")):
+            body = body.as_py()
             if not body:
                 continue
             text, _ = decode_body(body)
@@ -219,6 +220,12 @@ _RECORD_ARROW = pa.schema([
 ])
 
 
+def _in_small_batches(bodies: DataFrame) -> DataFrame:
+    """``bodies`` for a Python task, whose memory would otherwise grow with the number of bodies."""
+    bodies.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", _BATCH_BYTES)
+    return bodies
+
+
 def parse_summaries(bodies: DataFrame) -> DataFrame:
     """One row per object body: header, column names and record counts.
 
@@ -227,12 +234,12 @@ def parse_summaries(bodies: DataFrame) -> DataFrame:
     skipped records with no characters, ``long_records`` the record numbers and
     field counts of the long ones. Zero-byte bodies have ``is_empty`` set.
     """
-    return bodies.select("object_id", "body").mapInArrow(_summarize_batches, SUMMARY_SCHEMA)
+    return _in_small_batches(bodies).select("object_id", "body").mapInArrow(_summarize_batches, SUMMARY_SCHEMA)
 
 
 def parse_records(bodies: DataFrame) -> DataFrame:
     """One row per data record: ``record_no`` from 1 in body order and its fields."""
-    return bodies.select("object_id", "dataset_id", "body").mapInArrow(
+    return _in_small_batches(bodies).select("object_id", "dataset_id", "body").mapInArrow(
         _record_batches, RECORD_SCHEMA
     )
 

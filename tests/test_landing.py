@@ -1,9 +1,11 @@
 import os
 
+import pyarrow as pa
 import pytest
 
 from csvlake.plans import landing as L
 from csvlake.sinks.packed import read_packed
+from csvlake.sources.landing import parse_summaries
 from landing_fixture import write_landing
 
 
@@ -128,3 +130,15 @@ def test_compression_ratios_match_a_separate_gzip(spark, base):
         raw = len(bodies[oid])
         assert got[oid][:2] == (did, raw)
         assert got[oid][2] == pytest.approx(gzip_size(bodies[oid]) / raw)
+
+
+def test_parsing_tasks_receive_few_bytes_at_a_time(spark):
+    bodies = spark.range(0, 60, 1, 1).selectExpr("id AS object_id", "cast(repeat('a,b\n', 100000) AS binary) AS body")
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": [batch.nbytes]})
+
+    parse_summaries(bodies)  # limits the session's batches
+    found = [r.size for r in bodies.mapInArrow(sizes, "size long").collect()]
+    assert len(found) > 3 and max(found) < 6 << 20
