@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from csvlake.llm.frames import map_batches, with_text_columns
+from csvlake.llm.frames import map_batches, stored, with_text_columns
 from csvlake.llm.words import ALNUM, LOWER, RangeHash, Texts, find_words, list_column, per_text, text_slices
 from csvlake.sources.tables import load_table
 
@@ -68,20 +68,11 @@ def text_terms(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(terms), np.concatenate(docs)
 
 
-def fit(terms: list[np.ndarray], labels: np.ndarray, rank: int = 4, epochs: int = 6, seed: int = 0) -> FactorizationMachine:
-    """AdaGrad on the logistic loss. ``terms`` has the distinct term hashes of each text."""
+def fit(terms: np.ndarray, found: list[np.ndarray], labels: np.ndarray, bias: float, rank: int = 4, epochs: int = 6, seed: int = 0) -> FactorizationMachine:
+    """AdaGrad on the logistic loss. ``found`` numbers the distinct ``terms`` of each text."""
     rng = np.random.default_rng(seed)
-    if not len(labels):
-        return FactorizationMachine(-np.inf, np.zeros(0, np.uint64), np.zeros(0), np.zeros((0, rank)))
-    share = (labels.sum() + 0.5) / (len(labels) + 1)
-    vocabulary, number, n_texts = np.unique(np.concatenate(terms), return_inverse=True, return_counts=True)
-    n_toxic = np.bincount(number, np.repeat(labels, [len(t) for t in terms]), len(vocabulary))
-    surprise = (n_toxic - n_texts * share) / np.sqrt(n_texts * share * (1 - share))
-    frequent = vocabulary[n_texts >= MIN_TEXTS]
-    vocabulary = vocabulary[(n_texts >= MIN_TEXTS) & (np.abs(surprise) >= MIN_SURPRISE)]
-    found = [_numbers(vocabulary, t) for t in terms]
-    model = FactorizationMachine(float(np.log(share / (1 - share))), vocabulary, np.zeros(len(vocabulary)), rng.normal(0, 0.01, (len(vocabulary), rank)))
-    seen_bias, seen_linear, seen_factors = 1.0, np.ones(len(vocabulary)), np.ones((len(vocabulary), rank))
+    model = FactorizationMachine(bias, terms, np.zeros(len(terms)), rng.normal(0, 0.01, (len(terms), rank)))
+    seen_bias, seen_linear, seen_factors = 1.0, np.ones(len(terms)), np.ones((len(terms), rank))
     for epoch in range(epochs):
         order = rng.permutation(len(labels))
         for batch in np.array_split(order, max(1, len(order) // 128)):
@@ -92,44 +83,39 @@ def fit(terms: list[np.ndarray], labels: np.ndarray, rank: int = 4, epochs: int
             slope = 1 / (1 + np.exp(-np.clip(model.margins(term, of), -30, 30))) - labels[batch]
             v = model.factors[term]
             pull = slope[row]
-            g = np.bincount(term, pull, len(vocabulary)) + 1e-3 * model.linear
+            g = np.bincount(term, pull, len(terms)) + 1e-3 * model.linear
             seen_linear += g * g
             model.linear -= 0.1 * g / np.sqrt(seen_linear)
             for k in range(rank):
                 others = per_text(v[:, k], of)[row] - v[:, k]
-                g = np.bincount(term, pull * others, len(vocabulary)) + 1e-2 * model.factors[:, k]
+                g = np.bincount(term, pull * others, len(terms)) + 1e-2 * model.factors[:, k]
                 seen_factors[:, k] += g * g
                 model.factors[:, k] -= 0.02 * g / np.sqrt(seen_factors[:, k])
             g = slope.sum()
             seen_bias += g * g
             model.bias -= 0.05 * g / np.sqrt(seen_bias)
-    margins = model.margins(np.concatenate(found), np.concatenate([[0], np.cumsum([len(f) for f in found])]))
-    return _with_pairs(model, unexplained_pairs([_numbers(frequent, t) for t in terms], labels, margins, share), frequent)
+    return model
 
 
-def unexplained_pairs(found: list[np.ndarray], labels: np.ndarray, margins: np.ndarray, share: float) -> list[tuple[int, int, float]]:
+def unexplained_pairs(found: list[np.ndarray], labels: np.ndarray, margins: np.ndarray) -> list[tuple[int, int, float]]:
     """Pairs of terms whose texts are toxic far more often than ``margins`` tell, with the log-odds missing.
 
-    ``found`` has the distinct term numbers of each text. No text counts as less likely toxic
-    than the mean ``share``, so that a few odd labels make no pair.
+    ``found`` has the distinct term numbers of each text.
     """
     size = np.array([len(f) for f in found])
     term, row = np.concatenate(found), np.repeat(np.arange(len(found)), size)
-    margins = np.maximum(margins, np.log(share / (1 - share)))
+    if not len(term):
+        return []
+    margins, n_terms = margins.copy(), term.max() + 1
 
     def surprise(group: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
         chance = 1 / (1 + np.exp(-margins[rows]))
         spread = np.bincount(group, chance * (1 - chance), n)
         return np.bincount(group, labels[rows] - chance, n) / np.sqrt(np.maximum(spread, 1e-9))
 
-    if not len(term):
-        return []
-    parts = np.flatnonzero(surprise(term, row, term.max() + 1) >= MIN_PART_SURPRISE)
-    kept = np.isin(term, parts)
-    term, row = np.searchsorted(parts, term[kept]), row[kept]
     of = np.searchsorted(row, np.arange(len(found) + 1))
     by_term = np.argsort(term, kind="stable")
-    texts = np.split(row[by_term], np.cumsum(np.bincount(term, minlength=len(parts)))[:-1])
+    texts = np.split(row[by_term], np.cumsum(np.bincount(term, minlength=n_terms))[:-1])
     pairs = []
     for a, rows in enumerate(texts):
         # All other terms of the texts that hold a.
@@ -138,8 +124,8 @@ def unexplained_pairs(found: list[np.ndarray], labels: np.ndarray, margins: np.n
         others, where = term[at], np.repeat(rows, n)
         after = others > a
         others, where = others[after], where[after]
-        often = np.bincount(others, minlength=len(parts)) >= MIN_TEXTS
-        z = surprise(others, where, len(parts))
+        often = np.bincount(others, minlength=n_terms) >= MIN_TEXTS
+        z = surprise(others, where, n_terms)
         pairs += [(z[b], a, b) for b in np.flatnonzero(often & (z >= MIN_PAIR_SURPRISE))]
     chosen = []
     for _, a, b in sorted(pairs, reverse=True):
@@ -150,7 +136,7 @@ def unexplained_pairs(found: list[np.ndarray], labels: np.ndarray, margins: np.n
             missing = np.log(toxic / (1 - toxic)) - np.median(margins[rows])
             if missing > 0:
                 margins[rows] += missing
-                chosen.append((int(parts[a]), int(parts[b]), float(missing)))
+                chosen.append((int(a), int(b), float(missing)))
         if len(chosen) == PAIRS:
             break
     return chosen
@@ -169,11 +155,58 @@ def _with_pairs(model: FactorizationMachine, pairs: list[tuple[int, int, float]]
     return FactorizationMachine(model.bias, known, linear, factors)
 
 
-def _numbers(vocabulary: np.ndarray, terms: np.ndarray) -> np.ndarray:
-    if not len(vocabulary):
-        return np.zeros(0, np.int64)
-    at = np.minimum(np.searchsorted(vocabulary, terms), len(vocabulary) - 1)
-    return at[vocabulary[at] == terms]
+def _lists(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Flat values of a list column and where each row's begin."""
+    of = column.offsets.to_numpy()
+    return column.flatten().to_numpy(), of - of[0]
+
+
+def _numbers(terms: np.ndarray, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers that each text's terms have in ``terms``, if any, and where each text's begin."""
+    term, of = _lists(column)
+    if not len(terms):
+        return np.zeros(0, np.int64), np.zeros(len(of), np.int64)
+    term = term.view(np.uint64)
+    at = np.minimum(np.searchsorted(terms, term), len(terms) - 1)
+    hit = terms[at] == term
+    return at[hit], np.concatenate([[0], np.cumsum(hit)])[of]
+
+
+def surprising_terms(texts: DataFrame, model: FactorizationMachine, floor: float, least: float, *, either: bool = False) -> np.ndarray:
+    """Sorted terms whose texts are toxic more often than ``model`` tells, by ``least`` standard deviations.
+
+    With ``either``, also those whose texts are toxic less often. No text counts as less likely
+    toxic than the log-odds ``floor``. ``texts(row, toxic, terms)`` are counted in Spark tasks;
+    only the terms found leave them.
+    """
+
+    def work(batch: pa.RecordBatch) -> pa.RecordBatch:
+        margins = model.margins(*_numbers(model.terms, batch.column(2)))
+        chance = 1 / (1 + np.exp(-np.maximum(margins, floor)))
+        term, of = _lists(batch.column(2))
+        term, number, n = np.unique(term, return_inverse=True, return_counts=True)
+        sums = [np.bincount(number, np.repeat(v, np.diff(of)), len(term)) for v in (batch.column(1).to_numpy() - chance, chance * (1 - chance))]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in (term, n, *sums)], ["term", "n", "more", "spread"])
+
+    counted = map_batches(texts, work, "term long, n long, more double, spread double")
+    each = counted.groupBy("term").agg(*[F.sum(c).alias(c) for c in ("n", "more", "spread")])
+    surprise = F.col("more") / F.sqrt(F.greatest("spread", F.lit(1e-9)))
+    found = each.where((F.col("n") >= MIN_TEXTS) & ((F.abs(surprise) if either else surprise) >= least))
+    return np.sort(np.asarray(found.select("term").toArrow()["term"]).astype(np.int64).view(np.uint64))
+
+
+def texts_with(texts: DataFrame, terms: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """The numbers of each text's terms in ``terms``, and the labels, in the order of ``texts``."""
+
+    def work(batch: pa.RecordBatch) -> pa.RecordBatch:
+        number, of = _numbers(terms, batch.column(2))
+        return pa.RecordBatch.from_arrays([*batch.columns[:2], list_column(number, of, pa.int32())], ["row", "toxic", "found"])
+
+    table = map_batches(texts, work, "row long, toxic int, found array<int>").toArrow().sort_by("row").combine_chunks()
+    if not table.num_rows:
+        return [], np.zeros(0)
+    number, of = _lists(table["found"].chunk(0))
+    return np.split(number.astype(np.int64), of[1:-1]), np.asarray(table["toxic"], float)
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> FactorizationMachine:
@@ -181,6 +214,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
 
     Rows without an id, a text or a label are left out. A document labelled twice counts
     as toxic if one label says so. Without any label the model scores every text 0.
+
+    The terms of these documents stay in a stored table. The driver gets only the telling ones.
     """
     marked = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = marked.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
@@ -197,11 +232,22 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
             parts.append(list_column(term[new].view(np.int64), np.searchsorted(doc[new], np.arange(len(texts) + 1)), pa.int64()))
         return pa.RecordBatch.from_arrays([pa.concat_arrays(parts), batch.column(1)], ["terms", "toxic"])
 
-    table = map_batches(rows, work, "terms array<long>, toxic int").toArrow()
-    terms = table["terms"].combine_chunks() if table.num_rows else pa.array([], pa.list_(pa.int64()))
-    of = terms.offsets.to_numpy() if table.num_rows else np.zeros(1, int)
-    flat = terms.values.to_numpy().view(np.uint64)
-    return fit([flat[a:b] for a, b in zip(of[:-1], of[1:], strict=True)], np.asarray(table["toxic"], float))
+    found = map_batches(rows, work, "terms array<long>, toxic int")
+    texts = stored(found.select(F.monotonically_increasing_id().alias("row"), "toxic", "terms"), "labelled-terms")
+    size = texts.agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")).first()
+    start = FactorizationMachine(-np.inf, np.zeros(0, np.uint64), np.zeros(0), np.zeros((0, 4)))
+    if not size["n"]:
+        return start
+    share = (size["toxic"] + 0.5) / (size["n"] + 1)
+    start.bias = float(np.log(share / (1 - share)))
+    terms = surprising_terms(texts, start, start.bias, MIN_SURPRISE, either=True)
+    numbers, toxic = texts_with(texts, terms)
+    model = fit(terms, numbers, toxic, start.bias)
+    # No text counts as less likely toxic than the mean, so that a few odd labels make no pair.
+    parts = surprising_terms(texts, model, start.bias, MIN_PART_SURPRISE)
+    margins = model.margins(np.concatenate(numbers), np.concatenate([[0], np.cumsum([len(f) for f in numbers])]))
+    pairs = unexplained_pairs(texts_with(texts, parts)[0], toxic, np.maximum(margins, start.bias))
+    return _with_pairs(model, pairs, parts)
 
 
 def toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:

@@ -263,6 +263,23 @@ def test_toxicity_learns_and_handles_odd_rows(spark, odd):
     assert {r.score for r in toxicity.toxicity(odd, toxicity.learn_toxicity(docs, labels.limit(0))).collect()} == {0.0}
 
 
+def test_toxicity_fit_takes_only_telling_terms_to_the_driver(spark, monkeypatch):
+    # Words and labels are made up for the test.
+    text = "concat_ws(' ', transform(sequence(1, 100), i -> concat('w', pmod(xxhash64(id, i), 3000))), if(id % 10 = 0, 'zorvath', ''))"
+    docs = spark.range(1000).select(F.col("id").alias("doc_id"), F.expr(text).alias("text")).cache()
+    taken, to_arrow = [], type(docs).toArrow
+
+    def watched(df):
+        table = to_arrow(df)
+        taken.append(table.nbytes)
+        return table
+
+    monkeypatch.setattr(type(docs), "toArrow", watched)
+    model = toxicity.learn_toxicity(docs, docs.select("doc_id", (F.col("doc_id") % 10 == 0).cast("int").alias("toxic")))
+    assert sum(taken) < 200_000
+    assert toxicity.toxicity(docs, model).where((F.col("score") >= 0.3) != (F.col("doc_id") % 10 == 0)).isEmpty()
+
+
 def test_languages_in_mixed_text(spark, odd):
     rng = random.Random(6)
     stems = {"aa": ["ung", "keit", "der", "sch"], "bb": ["tion", "the", "ing", "wh"]}
