@@ -92,12 +92,25 @@ def start_weights(vocabulary: Vocabulary) -> dict[str, np.ndarray]:
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
+    """In place of ``x``."""
+    x *= 0.5
+    np.tanh(x, out=x)
+    x *= 0.5
+    x += 0.5
+    return x
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+def _choose(x: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Choices between the rows of ``x``, one a column, that cost far less than between columns.
+
+    Returns unscaled shares, in place of ``x``, their sums, and the log-probabilities of the
+    ``chosen`` rows.
+    """
+    x -= x.max(axis=0)
+    log = x[chosen, np.arange(len(chosen))]
+    np.exp(x, out=x)
+    total = x.sum(axis=0)
+    return x, total, log - np.log(total)
 
 
 def step(weights: dict[str, np.ndarray], read: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -109,21 +122,22 @@ def step(weights: dict[str, np.ndarray], read: np.ndarray, state: np.ndarray) ->
     return fresh + keep * (state - fresh), keep, reset, fresh, m[:, 2 * HIDDEN :]
 
 
-def predictions(weights: dict[str, np.ndarray], states: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Log-probabilities of the classes, and of the words of each target's learnt class.
+def predictions(weights: dict[str, np.ndarray], states: np.ndarray, target: np.ndarray) -> tuple:
+    """How the classes, and the words of each target's learnt class, share the chances.
 
-    The latter come sorted by class: ``learnt`` has their rows, ``bounds`` where classes begin.
+    The latter come sorted by class: ``learnt`` has their places, ``bounds`` where classes begin.
     """
-    group = np.where(target < GROUPS * MEMBERS, target // MEMBERS, target - GROUPS * MEMBERS + GROUPS)
-    classes = _log_softmax(states @ weights["classes"][:-1] + weights["classes"][-1])
+    group = np.where(target < GROUPS * MEMBERS, target // MEMBERS, target - GROUPS * MEMBERS + GROUPS).astype(np.int16)
+    classes = weights["classes"][:-1].T @ states.T
+    classes += weights["classes"][-1][:, None]
     learnt = np.argsort(group, kind="stable")
-    bounds = np.searchsorted(group[learnt], np.arange(GROUPS + 1))
+    bounds = np.searchsorted(group[learnt], np.arange(GROUPS + 1, dtype=np.int16))
     learnt = learnt[: bounds[-1]]
-    near, inner = states[learnt], np.empty((len(learnt), MEMBERS), np.float32)
+    near, inner = states[learnt], np.empty((MEMBERS, len(learnt)), np.float32)
     for g in np.flatnonzero(np.diff(bounds)):
         rows = slice(bounds[g], bounds[g + 1])
-        inner[rows] = near[rows] @ weights["words"][g, :, :-1].T + weights["words"][g, :, -1]
-    return group, classes, learnt, _log_softmax(inner) if len(inner) else inner, bounds
+        inner[:, rows] = weights["words"][g, :, :-1] @ near[rows].T + weights["words"][g, :, -1:]
+    return group, _choose(classes, group), learnt, _choose(inner, target[learnt] % MEMBERS), bounds
 
 
 def train(weights: dict[str, np.ndarray], windows: np.ndarray, rate: float = 0.1, batch: int = 256) -> dict[str, np.ndarray]:
@@ -142,20 +156,20 @@ def train(weights: dict[str, np.ndarray], windows: np.ndarray, rate: float = 0.1
             states.append(state)
             kept.append(rest)
         flat, target = np.concatenate(states[1:])[live], ids[1:].ravel()[live]
-        group, classes, learnt, inner, bounds = predictions(weights, flat, target)
+        group, (slope, total, _), learnt, (inner, inner_total, _), bounds = predictions(weights, flat, target)
         scale = np.float32(1 / n)
-        slope = np.exp(classes) * scale
-        slope[np.arange(len(target)), group] -= scale
+        slope *= scale / total
+        slope[group, np.arange(len(target))] -= scale
         grads = {k: np.zeros_like(v) for k, v in weights.items() if k != "reads"}
-        grads["classes"][:-1], grads["classes"][-1] = flat.T @ slope, slope.sum(axis=0)
-        back = slope @ weights["classes"][:-1].T
-        slope = np.exp(inner) * scale
-        slope[np.arange(len(learnt)), target[learnt] % MEMBERS] -= scale
+        grads["classes"][:-1], grads["classes"][-1] = (slope @ flat).T, slope.sum(axis=1)
+        back = slope.T @ weights["classes"][:-1].T
+        inner *= scale / inner_total
+        inner[target[learnt] % MEMBERS, np.arange(len(learnt))] -= scale
         near = flat[learnt]
         for g in np.flatnonzero(np.diff(bounds)):
             rows = slice(bounds[g], bounds[g + 1])
-            back[learnt[rows]] += slope[rows] @ weights["words"][g, :, :-1]
-            grads["words"][g, :, :-1], grads["words"][g, :, -1] = slope[rows].T @ near[rows], slope[rows].sum(axis=0)
+            back[learnt[rows]] += inner[:, rows].T @ weights["words"][g, :, :-1]
+            grads["words"][g, :, :-1], grads["words"][g, :, -1] = inner[:, rows] @ near[rows], inner[:, rows].sum(axis=1)
         # Padding adds nothing to the loss, so no slope comes back from it.
         whole = np.zeros(((len(ids) - 1) * n, HIDDEN), np.float32)
         whole[live] = back
@@ -172,8 +186,9 @@ def train(weights: dict[str, np.ndarray], windows: np.ndarray, rate: float = 0.1
             grads["moves"] += states[t].T @ d_moved
             later = d * keep + d_moved @ weights["moves"].T
         # Only the words that were read move their weights.
-        order = np.argsort(ids[:-1].ravel(), kind="stable")
-        word, first_of = np.unique(ids[:-1].ravel()[order], return_index=True)
+        words = ids[:-1].ravel().astype(np.int16)
+        order = np.argsort(words, kind="stable")
+        word, first_of = np.unique(words[order], return_index=True)
         grads["reads"] = np.add.reduceat(read.reshape(-1, 3 * HIDDEN)[order], first_of, axis=0)
         for k, g in grads.items():
             at = word if k == "reads" else slice(None)
@@ -204,9 +219,9 @@ def document_scores(weights: dict[str, np.ndarray], ids: np.ndarray, of: np.ndar
                 targets.append(previous)
                 owners.append(docs[:live])
             target = np.concatenate(targets)
-            group, classes, learnt, inner, _ = predictions(weights, np.concatenate(states), target)
-            logs = classes[np.arange(len(target)), group].astype(np.float64)
-            logs[learnt] += inner[np.arange(len(learnt)), target[learnt] % MEMBERS]
+            _, (*_, classes), learnt, (*_, inner), _ = predictions(weights, np.concatenate(states), target)
+            logs = classes.astype(np.float64)
+            logs[learnt] += inner
             out += np.bincount(np.concatenate(owners), logs, len(out))
     return out
 
