@@ -56,9 +56,12 @@ def process_batch(
     declared: Mapping[tuple[int, str], str],
 ) -> None:
     """Parse one micro-batch of object versions and write its idempotent outputs."""
+    spark = batch.sparkSession
+    # Every dataset's write reads all parts of the batch, so there are no more than the cores need.
+    parts = 2 * spark.sparkContext.defaultParallelism
     objs = batch.select(
         "object_id", "dataset_id", "bucket", "object_key", "last_modified", "body"
-    ).dropDuplicates(["object_id"]).persist()
+    ).repartition(parts, "object_id").dropDuplicates(["object_id"]).persist()
     try:
         summaries = parse_summaries(objs)
         status = (
@@ -74,9 +77,10 @@ def process_batch(
                 "object_id", "dataset_id", "bucket", "object_key", "last_modified",
                 status.alias("status"), "n_records", "columns",
             )
-            .persist()
         )
-        versions.write.mode("overwrite").parquet(f"{out_root}/_versions/batch={batch_id}")
+        stored = f"{out_root}/_versions/batch={batch_id}"
+        versions.write.mode("overwrite").parquet(stored)
+        versions = spark.read.schema(versions.schema).parquet(stored)
         versions.filter(F.col("status") != "ok").drop("columns").write.mode("overwrite").parquet(
             f"{out_root}/_quarantine/batch={batch_id}"
         )
@@ -131,7 +135,6 @@ def process_batch(
         # Each dataset's folder is its own job; submitted together they share the cluster.
         run_jobs(writes)
         named.unpersist()
-        versions.unpersist()
     finally:
         objs.unpersist()
 

@@ -61,3 +61,18 @@ def test_landing_stream_replaces_reuploads(spark, tmp):
     assert 10 not in {r["object_id"] for r in rows.collect()}
     assert rows.count() == 6
     assert {r["object_id"] for r in spark.read.parquet(os.path.join(out, "_quarantine")).collect()} == {13, 14}
+
+
+def test_landing_batch_has_no_more_parts_than_the_cores_need(spark, tmp):
+    # Made-up objects of one dataset.
+    objects = [(i, 1, "b", f"{i}.csv", T, 8, "e", "text/csv", b"a,b\n1,2\n") for i in range(300)]
+    batch = spark.createDataFrame(objects, ls.LANDED_SCHEMA)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 64)
+    try:
+        ls.process_batch(batch, 0, tmp, {1: os.path.join(tmp, "lake")}, {})
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    rows = spark.read.parquet(os.path.join(tmp, "lake"))
+    assert rows.count() == 300
+    assert len(rows.inputFiles()) <= 2 * spark.sparkContext.defaultParallelism
