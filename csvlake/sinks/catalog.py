@@ -86,6 +86,13 @@ def _has_data(spark: SparkSession, path: str, source: str) -> bool:
         raise
 
 
+def _list_in_few_tasks(spark: SparkSession) -> None:
+    """Let a task list many partition folders; by default each folder is a task of its own."""
+    name, most = "spark.sql.sources.parallelPartitionDiscovery.parallelism", 4 * spark.sparkContext.defaultParallelism
+    if int(spark.conf.get(name)) > most:
+        spark.conf.set(name, most)
+
+
 def create_table(
     spark: SparkSession,
     name: str,
@@ -105,6 +112,7 @@ def create_table(
     location = path.replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(f"CREATE TABLE {_q(name)} ({listed}) USING {source}{parts} LOCATION '{location}'")
     if partition_by:
+        _list_in_few_tasks(spark)
         spark.catalog.recoverPartitions(name)
     return _columns_frame(spark, name)
 

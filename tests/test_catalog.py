@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from csvlake.sinks.catalog import crawl_table, partition_row_counts
+from csvlake.sinks.catalog import create_table, crawl_table, partition_row_counts
 
 
 def test_crawl_partitioned_parquet_and_rerun(spark, tmp):
@@ -48,3 +48,18 @@ def test_csv_partition_text_stays_text(spark, tmp):
     write_gzip_csv(spark.createDataFrame([(1, "01"), (2, "1"), (3, None)], "id bigint, st string"), out, partition_by=["st"])
     crawl_table(spark, "csv_text", out, format="csv", partition_types={"st": "string"})
     assert {tuple(r) for r in spark.table("csv_text").collect()} == {(1, "01"), (2, "1"), (3, None)}
+
+
+def test_a_task_lists_many_partition_folders(spark, tmp):
+    name, most = "spark.sql.sources.parallelPartitionDiscovery.parallelism", 4 * spark.sparkContext.defaultParallelism
+    spark.conf.unset(name)
+    spark.range(50).selectExpr("id", "id as part").write.partitionBy("part").parquet(f"{tmp}/t")
+    create_table(spark, "many_folders", f"{tmp}/t", [("id", "bigint"), ("part", "bigint")], ["part"])
+    spark.sparkContext.setJobGroup("listing", "")
+    try:
+        assert spark.table("many_folders").count() == 50
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    status = spark.sparkContext.statusTracker()
+    stages = [status.getStageInfo(s) for j in status.getJobIdsForGroup("listing") for s in status.getJobInfo(j).stageIds]
+    assert max(s.numTasks for s in stages if s) <= most
