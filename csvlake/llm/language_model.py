@@ -100,17 +100,11 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def _choose(x: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Choices between the rows of ``x``, one a column, that cost far less than between columns.
-
-    Returns unscaled shares, in place of ``x``, their sums, and the log-probabilities of the
-    ``chosen`` rows.
-    """
+def _log_softmax(x: np.ndarray) -> np.ndarray:
+    """Over the rows, in place of ``x``, which costs far less than over the columns."""
     x -= x.max(axis=0)
-    log = x[chosen, np.arange(len(chosen))]
-    np.exp(x, out=x)
-    total = x.sum(axis=0)
-    return x, total, log - np.log(total)
+    x -= np.log(np.exp(x).sum(axis=0))
+    return x
 
 
 def step(weights: dict[str, np.ndarray], read: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -122,10 +116,10 @@ def step(weights: dict[str, np.ndarray], read: np.ndarray, state: np.ndarray) ->
     return fresh + keep * (state - fresh), keep, reset, fresh, m[:, 2 * HIDDEN :]
 
 
-def predictions(weights: dict[str, np.ndarray], states: np.ndarray, target: np.ndarray) -> tuple:
-    """How the classes, and the words of each target's learnt class, share the chances.
+def predictions(weights: dict[str, np.ndarray], states: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Log-probabilities of the classes, and of the words of each target's learnt class.
 
-    The latter come sorted by class: ``learnt`` has their places, ``bounds`` where classes begin.
+    The latter come sorted by class: ``learnt`` has their rows, ``bounds`` where classes begin.
     """
     group = np.where(target < GROUPS * MEMBERS, target // MEMBERS, target - GROUPS * MEMBERS + GROUPS).astype(np.int16)
     classes = weights["classes"][:-1].T @ states.T
@@ -137,7 +131,7 @@ def predictions(weights: dict[str, np.ndarray], states: np.ndarray, target: np.n
     for g in np.flatnonzero(np.diff(bounds)):
         rows = slice(bounds[g], bounds[g + 1])
         inner[:, rows] = weights["words"][g, :, :-1] @ near[rows].T + weights["words"][g, :, -1:]
-    return group, _choose(classes, group), learnt, _choose(inner, target[learnt] % MEMBERS), bounds
+    return group, _log_softmax(classes).T, learnt, _log_softmax(inner).T, bounds
 
 
 def train(weights: dict[str, np.ndarray], windows: np.ndarray, rate: float = 0.1, batch: int = 256) -> dict[str, np.ndarray]:
@@ -156,14 +150,16 @@ def train(weights: dict[str, np.ndarray], windows: np.ndarray, rate: float = 0.1
             states.append(state)
             kept.append(rest)
         flat, target = np.concatenate(states[1:])[live], ids[1:].ravel()[live]
-        group, (slope, total, _), learnt, (inner, inner_total, _), bounds = predictions(weights, flat, target)
+        group, classes, learnt, inner, bounds = predictions(weights, flat, target)
         scale = np.float32(1 / n)
-        slope *= scale / total
+        slope = np.exp(classes.T)
+        slope *= scale
         slope[group, np.arange(len(target))] -= scale
         grads = {k: np.zeros_like(v) for k, v in weights.items() if k != "reads"}
         grads["classes"][:-1], grads["classes"][-1] = (slope @ flat).T, slope.sum(axis=1)
         back = slope.T @ weights["classes"][:-1].T
-        inner *= scale / inner_total
+        inner = np.exp(inner.T)
+        inner *= scale
         inner[target[learnt] % MEMBERS, np.arange(len(learnt))] -= scale
         near = flat[learnt]
         for g in np.flatnonzero(np.diff(bounds)):
@@ -219,9 +215,9 @@ def document_scores(weights: dict[str, np.ndarray], ids: np.ndarray, of: np.ndar
                 targets.append(previous)
                 owners.append(docs[:live])
             target = np.concatenate(targets)
-            _, (*_, classes), learnt, (*_, inner), _ = predictions(weights, np.concatenate(states), target)
-            logs = classes.astype(np.float64)
-            logs[learnt] += inner
+            group, classes, learnt, inner, _ = predictions(weights, np.concatenate(states), target)
+            logs = classes[np.arange(len(target)), group].astype(np.float64)
+            logs[learnt] += inner[np.arange(len(learnt)), target[learnt] % MEMBERS]
             out += np.bincount(np.concatenate(owners), logs, len(out))
     return out
 
